@@ -36,18 +36,19 @@ LANDED_DAY = "_landed_day"
 LANDED_TS = "_landed_ts"
 
 
-def prepare_versions(raw: DataFrame) -> tuple[DataFrame, list[str]]:
+def prepare_versions(raw: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataFrame, list[str]]:
     """Clean the payload of raw rows, drop test customers and hash the payload.
 
-    Returns the rows with payload, ``record_id`` and the landing metadata under
-    internal names, and the list of payload columns.
+    Returns the rows with payload, ``record_id``, the landing metadata under
+    internal names and the ``carry`` columns (passed through untouched), and
+    the list of payload columns.
     """
     raw = drop_partition_columns(raw)
-    payload = payload_columns(raw)
+    payload = payload_columns(raw, specs.LANDING_COLUMNS + tuple(carry))
     day = F.col(specs.LANDING_DAY) if specs.LANDING_DAY in raw.columns else F.lit(None).cast("date")
     ts = F.col(specs.LANDING_TS) if specs.LANDING_TS in raw.columns else F.lit(None).cast("timestamp")
-    staged = raw.select(*payload, day.alias(LANDED_DAY), ts.alias(LANDED_TS))
-    cleaned = clean_strings(staged, skip=(LANDED_DAY, LANDED_TS))
+    staged = raw.select(*payload, day.alias(LANDED_DAY), ts.alias(LANDED_TS), *carry)
+    cleaned = clean_strings(staged, skip=(LANDED_DAY, LANDED_TS) + tuple(carry))
     kept = drop_test_clients(cleaned)
     hashed = kept.withColumn(specs.RECORD_ID, record_hash_column(payload))
     return hashed, payload

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dunning import specs
 from dunning.functions.text import repair_mojibake as repair_text
-from dunning.operators import marts
+from dunning.operators import marts, reports
 from dunning.operators.cleaning import clean_strings as clean_string_columns
 from dunning.operators.cleaning import payload_columns, record_hash_column
 from dunning.operators.dedup import dedup_by_hash as dedup_hash
@@ -33,8 +33,10 @@ from dunning.operators.rollups import (
     typed_arrears as typed_arrears_op,
 )
 from dunning.operators.silver import to_silver
+from dunning.plans import gold_job
+from dunning.plans.silver_job import build_silver, parquet_feed_reader
 from dunning.plans.workspace import new_run_folder
-from dunning.sources import lake
+from dunning.sources import api_pages, bronze, lake
 
 # Reporting timestamp stamped on every packaged query output.
 RUN_TS = datetime(2025, 1, 31, 6, 0, 0, tzinfo=timezone.utc)
@@ -267,3 +269,94 @@ def customer_dashboard_view(spark: SparkSession, folder: str) -> DataFrame:
         marts.dispute_summary(silver_frame(spark, folder, "litiges"), RUN_TS),
         marts.contract_churn(silver_frame(spark, folder, "contrats"), RUN_TS),
     )
+
+
+# ---------------------------------------------------------------- batch jobs
+
+def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean all eleven feeds into silver in one run; the row-count audit."""
+    root = new_run_folder(spark, "bronze-to-silver")
+    return build_silver(spark, parquet_feed_reader(spark, folder), root, RUN_TS)
+
+
+def silver_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Build silver, then the seven marts from it; the per-mart row counts."""
+    root = new_run_folder(spark, "silver-to-gold")
+    build_silver(spark, parquet_feed_reader(spark, folder), root, RUN_TS, gold_job.GOLD_INPUTS)
+    return gold_job.build_gold(spark, root, root, RUN_TS)
+
+
+def bronze_to_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh from the raw feeds to the dashboard; the portfolio KPI row."""
+    root = new_run_folder(spark, "refresh")
+    return gold_job.refresh(spark, parquet_feed_reader(spark, folder), root, RUN_TS)
+
+
+# ---------------------------------------------------------------- paged API
+
+def _attempts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_feed(spark, folder, "api_pages")
+
+
+def paged_api_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages each feed request's scan reached."""
+    return api_pages.paged_api_scan(_attempts(spark, folder))
+
+
+def unnest_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per record of the succeeded feed requests."""
+    return api_pages.unnest_pages(_attempts(spark, folder))
+
+
+def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ingestion run: status and feeds that succeeded and failed."""
+    return api_pages.ingest_report(api_pages.feed_outcomes(_attempts(spark, folder)))
+
+
+def api_ingest_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every succeeded feed request as JSON Lines; the per-feed report."""
+    root = new_run_folder(spark, "landing")
+    return bronze.ingest_to_bronze(_attempts(spark, folder), root)
+
+
+def bronze_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON type each field of each feed's records takes under inference."""
+    return api_pages.json_field_types(api_pages.unnest_pages(_attempts(spark, folder)))
+
+
+# ---------------------------------------------------------------- data quality
+
+def _raw_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {t: read_feed(spark, folder, t) for t in specs.FEED_NAMES}
+
+
+def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and string column, how many raw values each cleaning step changes."""
+    return reports.data_quality_profile(_raw_feeds(spark, folder))
+
+
+def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw row left out of silver, with the reason; published as a table."""
+    root = new_run_folder(spark, "quarantine")
+    path = f"{root}/quarantine"
+    df = reports.quarantine_rejects(_raw_feeds(spark, folder))
+    lake.write_parquet(df, path, "table_name")
+    back = lake.read_parquet(spark, path, "cle string, eventdate date, depot_ts timestamp_ntz, raison string, table_name string")
+    return back.select("table_name", "cle", "eventdate", "depot_ts", "raison")
+
+
+def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed, the keys that arrive more than once, with rows and versions."""
+    return reports.duplicate_key_report(_raw_feeds(spark, folder))
+
+
+def orphan_fact_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fact feed, cleaned rows pointing to an unknown customer."""
+    return reports.orphan_fact_report({t: silver_frame(spark, folder, t) for t in specs.FEED_NAMES})
+
+
+def rejected_labels_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned age-band and agency labels that the marts reject, with counts."""
+    return reports.rejected_labels_report(
+        silver_frame(spark, folder, "impayes"), silver_frame(spark, folder, "dossiers_recouvrement")
+    )
