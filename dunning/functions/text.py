@@ -7,7 +7,6 @@ a ``Column``; null stays null.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -26,9 +25,10 @@ def repair_mojibake(c: Column) -> Column:
     the value holds a character above U+00FF, or its bytes are not valid UTF-8,
     it is returned unchanged.  ASCII text is a fixed point.
     """
+    ascii_only = F.octet_length(c) == F.length(c)
     latin1_only = ~c.rlike(_ABOVE_LATIN1)
     decoded = F.try_validate_utf8(F.encode(c, "ISO-8859-1").cast("string"))
-    return F.coalesce(F.when(latin1_only, decoded), c)
+    return F.when(ascii_only, c).otherwise(F.coalesce(F.when(latin1_only, decoded), c))
 
 
 def trim_spaces(c: Column) -> Column:
@@ -37,19 +37,28 @@ def trim_spaces(c: Column) -> Column:
 
 
 def strip_junk_suffix(c: Column, chars: str = specs.JUNK_SUFFIX_CHARS) -> Column:
-    """Remove one trailing run of junk characters, then end spaces again."""
-    pattern = "[" + re.escape(chars) + r"]+\z"
-    return F.trim(F.regexp_replace(c, pattern, ""))
+    """Remove one trailing run of junk characters, then end spaces again.
+
+    ``rtrim`` with a character set removes exactly the longest suffix made of
+    those characters, that is the one trailing run.
+    """
+    return F.trim(F.rtrim(c, F.lit(chars)))
 
 
 def nullify_placeholders(c: Column, tokens: Iterable[str] = specs.PLACEHOLDER_TOKENS) -> Column:
-    """Null out values that, upper-cased, are one of the placeholder tokens."""
-    return F.when(~F.upper(c).isin(list(tokens)), c)
+    """Null out values that, upper-cased, are one of the placeholder tokens.
+
+    Values longer (in bytes) than the longest token cannot match and skip the
+    upper-casing.
+    """
+    tokens = list(tokens)
+    longest = max(len(t.encode("utf-8")) for t in tokens)
+    return F.when((F.octet_length(c) > longest) | ~F.upper(c).isin(tokens), c)
 
 
 def collapse_spaces(c: Column) -> Column:
     """Shrink each run of U+0020 spaces to a single space."""
-    return F.regexp_replace(c, " {2,}", " ")
+    return F.when(c.contains("  "), F.regexp_replace(c, " {2,}", " ")).otherwise(c)
 
 
 def is_categorical(name: str, fragments: Iterable[str] = specs.CATEGORICAL_NAME_FRAGMENTS) -> bool:
@@ -58,6 +67,22 @@ def is_categorical(name: str, fragments: Iterable[str] = specs.CATEGORICAL_NAME_
     return any(f in lowered for f in fragments)
 
 
+def clean_stages(lower: bool = False) -> list:
+    """The cleaning chain as successive stages (Column -> Column).
+
+    Run as separate projections, each stage's result is computed once even
+    where the next stage reads it twice.
+    """
+    stages = [
+        repair_mojibake,
+        lambda c: strip_junk_suffix(trim_spaces(c)),
+        lambda c: collapse_spaces(nullify_placeholders(c)),
+    ]
+    if lower:
+        stages.append(F.lower)
+    return stages
+
+
 def clean_text(c: Column, lower: bool = False) -> Column:
     """The full cleaning chain for one string value, in its fixed order.
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType
 
 from dunning import specs
 from dunning.functions.numbers import is_non_negative_amount
-from dunning.functions.text import clean_text, is_categorical
+from dunning.functions.text import clean_stages, is_categorical
 
 
 def string_columns(df: DataFrame) -> list[str]:
@@ -35,15 +35,20 @@ def clean_strings(
     """
     fragments = tuple(fragments)
     skipped = set(skip)
-    strings = set(string_columns(df)) - skipped
-    return df.select(
-        *[
-            clean_text(F.col(name), lower=is_categorical(name, fragments)).alias(name)
-            if name in strings
-            else F.col(name)
-            for name in df.columns
-        ]
-    )
+    strings = [n for n in string_columns(df) if n not in skipped]
+    stages = {n: clean_stages(lower=is_categorical(n, fragments)) for n in strings}
+    # One projection per stage: a stage that reads its input twice then reads
+    # a computed column instead of recomputing the earlier stages.
+    for step in range(max((len(s) for s in stages.values()), default=0)):
+        df = df.select(
+            *[
+                stages[name][step](F.col(name)).alias(name)
+                if name in stages and step < len(stages[name])
+                else F.col(name)
+                for name in df.columns
+            ]
+        )
+    return df
 
 
 def payload_columns(df: DataFrame, exclude: Iterable[str] = specs.LANDING_COLUMNS) -> list[str]:

@@ -55,6 +55,6 @@ def compose(body: str) -> str:
 def reference_sql(name: str, folder: Path = SQL_DIR) -> str:
     """A standalone statement over the raw feeds for query ``name``."""
     body = sql_text(name, folder)
-    if name.startswith("silver_") and folder == SQL_DIR:
+    if name in {f"silver_{feed}" for feed in specs.FEED_NAMES} and folder == SQL_DIR:
         return body
     return compose(body)
