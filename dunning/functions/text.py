@@ -76,7 +76,8 @@ def clean_stages(lower: bool = False) -> list:
     stages = [
         repair_mojibake,
         lambda c: strip_junk_suffix(trim_spaces(c)),
-        lambda c: collapse_spaces(nullify_placeholders(c)),
+        nullify_placeholders,
+        collapse_spaces,
     ]
     if lower:
         stages.append(F.lower)

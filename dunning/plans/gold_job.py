@@ -1,13 +1,15 @@
 """Batch job: silver tables -> the seven dashboard marts, with a row-count audit.
 
-The per-customer recovery, dispute and contract marts are written first and
-read back for the agency and portfolio marts, so those reuse exactly this
-run's results without being recomputed or held in memory.  Every mart write
-replaces its folder; a rerun after a stop rebuilds every mart.
+The five marts built straight from silver are written first, concurrently;
+the recovery, dispute and contract marts are then read back for the agency and
+portfolio marts, so those reuse exactly this run's results without being
+recomputed or held in memory.  Every mart write replaces its folder; a rerun
+after a stop rebuilds every mart.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -44,37 +46,38 @@ def build_gold(
     """
     schemas = silver_schemas or {}
     s = {t: lake.silver_parquet_scan(spark, silver_root, t, schemas.get(t)) for t in GOLD_INPUTS}
-    written: dict[str, int] = {}
-
-    recovery = marts.customer_recovery(
-        s["debiteurs"], s["factures"], s["paiements"], s["impayes"], s["dossiers_recouvrement"], run_ts
-    )
-    written[specs.GOLD_RECOVERY] = _write_mart(recovery, gold_root, specs.GOLD_RECOVERY)
-    written[specs.GOLD_REMINDERS] = _write_mart(
-        marts.reminder_effectiveness(s["relances"], run_ts), gold_root, specs.GOLD_REMINDERS
-    )
-    written[specs.GOLD_DISPUTES] = _write_mart(
-        marts.dispute_summary(s["litiges"], run_ts), gold_root, specs.GOLD_DISPUTES
-    )
-    written[specs.GOLD_CONTRACTS] = _write_mart(
-        marts.contract_churn(s["contrats"], run_ts), gold_root, specs.GOLD_CONTRACTS
-    )
-    written[specs.GOLD_AGING] = _write_mart(marts.arrears_aging(s["impayes"], run_ts), gold_root, specs.GOLD_AGING)
+    first = {
+        specs.GOLD_RECOVERY: marts.customer_recovery(
+            s["debiteurs"], s["factures"], s["paiements"], s["impayes"], s["dossiers_recouvrement"], run_ts
+        ),
+        specs.GOLD_REMINDERS: marts.reminder_effectiveness(s["relances"], run_ts),
+        specs.GOLD_DISPUTES: marts.dispute_summary(s["litiges"], run_ts),
+        specs.GOLD_CONTRACTS: marts.contract_churn(s["contrats"], run_ts),
+        specs.GOLD_AGING: marts.arrears_aging(s["impayes"], run_ts),
+    }
+    written = _write_all(first, gold_root)
 
     recovery_out = lake.gold_parquet_scan(spark, gold_root, specs.GOLD_RECOVERY)
-    written[specs.GOLD_AGENCIES] = _write_mart(
-        marts.agency_performance(s["dossiers_recouvrement"], recovery_out, run_ts), gold_root, specs.GOLD_AGENCIES
-    )
-    kpis = marts.global_kpis(
-        recovery_out,
-        lake.gold_parquet_scan(spark, gold_root, specs.GOLD_DISPUTES),
-        lake.gold_parquet_scan(spark, gold_root, specs.GOLD_CONTRACTS),
-        run_ts,
-    )
-    written[specs.GOLD_KPIS] = _write_mart(kpis, gold_root, specs.GOLD_KPIS)
+    second = {
+        specs.GOLD_AGENCIES: marts.agency_performance(s["dossiers_recouvrement"], recovery_out, run_ts),
+        specs.GOLD_KPIS: marts.global_kpis(
+            recovery_out,
+            lake.gold_parquet_scan(spark, gold_root, specs.GOLD_DISPUTES),
+            lake.gold_parquet_scan(spark, gold_root, specs.GOLD_CONTRACTS),
+            run_ts,
+        ),
+    }
+    written.update(_write_all(second, gold_root))
     return spark.createDataFrame(list(written.items()), AUDIT_SCHEMA)
 
 
+def _write_all(frames: dict[str, DataFrame], gold_root: str) -> dict[str, int]:
+    """Write independent marts concurrently; raise the first failure."""
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = {m: pool.submit(_write_mart, df, gold_root, m) for m, df in frames.items()}
+        return {m: f.result() for m, f in futures.items()}
+
+
 def refresh(spark: SparkSession, read_raw: RawReader, lake_root: str, run_ts: datetime) -> DataFrame:
     """Full refresh: raw feeds -> silver -> gold under one root and one run_ts.
 

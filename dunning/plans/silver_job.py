@@ -1,17 +1,21 @@
 """Batch job: raw feeds -> silver tables, with a row-count audit.
 
-Tables are processed one after another in registry order.  For each one the
-raw rows are read once: the row counts are collected with ``Observation`` as
-the table is written, so no extra pass over the raw data is needed.  An empty
-raw table is skipped and its previous silver table stays; a missing one stops
-the job (tables already written stay written).  Each write replaces the whole
-silver table, so running the job again after a stop repairs any table it left
-half written.
+Raw tables are opened in registry order; a missing one stops the job, and the
+tables before it are still cleaned and written.  The per-table jobs then run
+concurrently (a few at a time), so small feeds do not leave the cluster idle
+one after another.  For each table the raw rows are read once: the row counts
+are collected with ``Observation`` as the table is written, so no extra pass
+over the raw data is needed.  An empty raw table is skipped and its previous
+silver table stays.  If a table fails, tables not yet started are not started
+and the first failure in registry order is raised.  Each write replaces the
+whole silver table, so running the job again after a stop repairs any table it
+left half written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -65,16 +69,42 @@ def build_silver(
     silver_root: str,
     run_ts: datetime,
     tables: Iterable[str] = specs.FEED_NAMES,
+    concurrency: int = 4,
 ) -> DataFrame:
     """Clean every raw feed into ``<silver_root>/silver/<table>/``.
 
     Returns the audit: one row per non-empty table with rows read, rows that
-    could not be parsed, and rows written.
+    could not be parsed, and rows written, in registry order.
     """
-    audit = []
+    opened: list[tuple[str, DataFrame]] = []
+    missing: Exception | None = None
     for table in tables:
-        raw = read_raw(table)
+        try:
+            opened.append((table, read_raw(table)))
+        except Exception as err:
+            missing = err
+            break
+
+    def clean(item: tuple[str, DataFrame]) -> dict | None:
+        table, raw = item
         if raw.isEmpty():
-            continue
-        audit.append(silver_table(raw, table, run_ts, silver_root))
-    return spark.createDataFrame(audit, AUDIT_SCHEMA)
+            return None
+        return silver_table(raw, table, run_ts, silver_root)
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        futures = [pool.submit(clean, item) for item in opened]
+        failure = None
+        for future in futures:
+            if failure is not None:
+                future.cancel()
+                continue
+            try:
+                future.result()
+            except Exception as err:
+                failure = err
+    if failure is not None:
+        raise failure
+    if missing is not None:
+        raise missing
+    audit = [f.result() for f in futures]
+    return spark.createDataFrame([a for a in audit if a is not None], AUDIT_SCHEMA)
