@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from dunning import specs
 from dunning.operators.silver import to_silver
-from dunning.sources import lake
+from dunning.sources import bronze, lake
 
 CORRUPT = "_corrupt_record"
 AUDIT_SCHEMA = "table_name string, rows_read bigint, rows_corrupt bigint, rows_written bigint"
@@ -36,6 +36,15 @@ def parquet_feed_reader(spark: SparkSession, folder: str) -> RawReader:
     return lambda table: spark.read.parquet(lake.feed_table_path(folder, table))
 
 
+def json_feed_reader(spark: SparkSession, root: str) -> RawReader:
+    """Reader of raw feeds from the JSON landing zone under ``root``.
+
+    Rows keep the unparsable-record column, so the audit counts them; the
+    landing day comes from the folder and the landing time from the file.
+    """
+    return lambda table: bronze.landed_rows(spark, root, table)
+
+
 def corrupt_flag(raw: DataFrame) -> Column:
     """True for raw records that could not be parsed (JSON sources only)."""
     return F.col(CORRUPT).isNotNull() if CORRUPT in raw.columns else F.lit(False)

@@ -74,3 +74,18 @@ def test_newest_version_merge_is_order_free_and_idempotent(spark):
     one = newest_per_key(newest_per_key(a.unionByName(b), "k").unionByName(b), "k").collect()
     two = newest_per_key(b.unionByName(a), "k").collect()
     assert [r["v"] for r in one] == [r["v"] for r in two] == ["new"]
+
+
+def test_silver_from_the_json_landing_zone(spark, scratch):
+    from dunning.plans.silver_job import json_feed_reader
+
+    folder = os.path.join(scratch, "incoming", "litiges", "eventdate=2024-03-01")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"litige_id": 1, "client_id": 5, "statut_litige": " OUVERT#"}\n')
+        fh.write('{"litige_id": 1, "client_id": 5, "statut_litige": "en cours"}\n')
+        fh.write('{"litige_id": 2, "client_id": 6, "statut_\n')  # a broken line, made up for the test
+    audit = build_silver(spark, json_feed_reader(spark, scratch), scratch, RUN, ["litiges"]).collect()
+    assert [(r["rows_read"], r["rows_corrupt"], r["rows_written"]) for r in audit] == [(3, 1, 1)]
+    row = lake.silver_parquet_scan(spark, scratch, "litiges").collect()[0]
+    assert row["litige_id"] == 1 and row["statut_litige"] in {"ouvert", "en cours"}
