@@ -12,8 +12,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from dunning import specs
 from dunning.operators import marts
@@ -28,9 +27,9 @@ GOLD_INPUTS = (
 
 
 def _write_mart(df: DataFrame, gold_root: str, mart: str) -> int:
-    obs = Observation(f"gold_{mart}")
-    lake.gold_parquet_sink(df.observe(obs, F.count(F.lit(1)).alias("rows")), gold_root, mart)
-    return int(obs.get["rows"])
+    """Write one mart and return its row count, read back from the written files."""
+    lake.gold_parquet_sink(df, gold_root, mart)
+    return lake.gold_parquet_scan(df.sparkSession, gold_root, mart).count()
 
 
 def build_gold(

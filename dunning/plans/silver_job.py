@@ -3,9 +3,8 @@
 Raw tables are opened in registry order; a missing one stops the job, and the
 tables before it are still cleaned and written.  The per-table jobs then run
 concurrently (a few at a time), so small feeds do not leave the cluster idle
-one after another.  For each table the raw rows are read once: the row counts
-are collected with ``Observation`` as the table is written, so no extra pass
-over the raw data is needed.  An empty raw table is skipped and its previous
+one after another.  The row counts of the audit come from actions, exact even
+when a lost executor makes Spark re-run a stage.  An empty raw table is skipped and its previous
 silver table stays.  If a table fails, tables not yet started are not started
 and the first failure in registry order is raised.  Each write replaces the
 whole silver table, so running the job again after a stop repairs any table it
@@ -18,7 +17,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunning import specs
@@ -45,33 +44,33 @@ def json_feed_reader(spark: SparkSession, root: str) -> RawReader:
     return lambda table: bronze.landed_rows(spark, root, table)
 
 
-def corrupt_flag(raw: DataFrame) -> Column:
-    """True for raw records that could not be parsed (JSON sources only)."""
-    return F.col(CORRUPT).isNotNull() if CORRUPT in raw.columns else F.lit(False)
-
-
 def silver_table(raw: DataFrame, table: str, run_ts: datetime, silver_root: str) -> dict:
-    """Clean one non-empty raw table into its silver table; return its audit row."""
-    read_obs = Observation(f"read_{table}")
-    written_obs = Observation(f"written_{table}")
-    corrupt = corrupt_flag(raw)
-    observed = raw.observe(
-        read_obs, F.count(F.lit(1)).alias("rows_read"), F.count_if(corrupt).alias("rows_corrupt")
-    )
-    parsed = observed.filter(~corrupt)
+    """Clean one non-empty raw table into its silver table; return its audit row.
+
+    The counts come from actions (a count of the raw rows, which Parquet
+    answers from file footers, and a count of the written table), not from
+    accumulators, so a stage re-run after a lost executor cannot inflate them.
+    """
+    corrupt = bronze.corrupt_flag(raw)
+    read = raw.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(corrupt).alias("rows_corrupt")).collect()[0]
+    parsed = raw.filter(~corrupt)
     if CORRUPT in parsed.columns:
         parsed = parsed.drop(CORRUPT)
-    silver = to_silver(parsed, table, run_ts).observe(written_obs, F.count(F.lit(1)).alias("rows_written"))
+    silver = to_silver(parsed, table, run_ts)
     lake.silver_parquet_sink(silver, silver_root, table)
-    read, written = read_obs.get, written_obs.get
+    written = lake.read_parquet(spark_of(raw), lake.silver_path(silver_root, table)).count()
     return {
         "table_name": table,
         "rows_read": int(read["rows_read"]),
         "rows_corrupt": int(read["rows_corrupt"]),
-        "rows_written": int(written["rows_written"]),
+        "rows_written": int(written),
     }
 
 
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
+
+
 def build_silver(
     spark: SparkSession,
     read_raw: RawReader,
