@@ -92,6 +92,11 @@ def test_client_flag(column: str = specs.CUSTOMER_KEY, test_ids: Iterable[str] =
     return as_text.isNull() | as_text.isin(list(test_ids))
 
 
+def keep_allowed(df: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
+    """Keep rows whose column is exactly one of ``values`` (case-sensitive)."""
+    return df.filter(F.col(column).isin(list(values)))
+
+
 def keep_non_negative(df: DataFrame, column: str = specs.AMOUNT_RULE_COLUMN) -> DataFrame:
     """Keep rows whose amount text is a numeral of value >= 0, if the column exists."""
     if column not in df.columns:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dunning import specs
 from dunning.functions.numbers import count_percent, safe_percent, to_client_key, to_money
 from dunning.functions.tiers import active_dispute_flag, contract_status, reminder_tier, risk_tier
-from dunning.operators.cleaning import run_date, run_ts_literal
+from dunning.operators.cleaning import keep_allowed, run_date, run_ts_literal
 from dunning.operators.rollups import (
     arrears_rollup,
     case_rollup,
@@ -172,7 +172,7 @@ def arrears_aging(arrears: DataFrame, run_ts: datetime, approximate: bool = Fals
 
     The band label is trusted as sent, even when the days disagree.
     """
-    typed = typed_arrears(arrears).filter(F.col("bucket_anciennete").isin(list(specs.VALID_AGE_BANDS)))
+    typed = keep_allowed(typed_arrears(arrears), "bucket_anciennete", specs.VALID_AGE_BANDS)
     customers = (
         F.approx_count_distinct("client_id", rsd) if approximate else F.count_distinct("client_id")
     ).alias("nb_clients_concernes")
@@ -210,7 +210,7 @@ def agency_performance(
     per-customer recovery is one-to-one and a customer with many cases adds one
     row, not many, to the join.
     """
-    valid = cases.filter(F.col("agence_recouvrement").isin(list(specs.VALID_AGENCIES)))
+    valid = keep_allowed(cases, "agence_recouvrement", specs.VALID_AGENCIES)
     per_customer = valid.groupBy("agence_recouvrement", "client_id").agg(
         F.count("dossier_id").alias("n_cases"),
         F.count(F.lit(1)).alias("n_rows"),

@@ -54,3 +54,9 @@ def test_recovery_has_one_row_per_customer(spark):
     recovery = marts.customer_recovery(*silver, RUN)
     assert recovery.count() == silver[0].count()
     assert recovery.select("id_client").distinct().count() == recovery.count()
+
+
+def test_newest_version_is_combined_before_the_shuffle(spark):
+    plan = _plan(to_silver(_feed(spark, "factures"), "factures", RUN))
+    exchange = plan.index("Exchange hashpartitioning(facture_id")
+    assert "partial_max_by" in plan[exchange:]
