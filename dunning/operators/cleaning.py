@@ -66,13 +66,6 @@ def record_hash_column(columns: Sequence[str]) -> Column:
     return F.md5(F.concat_ws("||", *[F.col(c).cast("string") for c in ordered]))
 
 
-def with_record_hash(
-    df: DataFrame, exclude: Iterable[str] = specs.LANDING_COLUMNS, name: str = specs.RECORD_ID
-) -> DataFrame:
-    """Add the content hash of the payload (all columns but ``exclude``)."""
-    return df.withColumn(name, record_hash_column(payload_columns(df, exclude)))
-
-
 def drop_test_clients(
     df: DataFrame, column: str = specs.CUSTOMER_KEY, test_ids: Iterable[str] = specs.TEST_CLIENT_IDS
 ) -> DataFrame:
@@ -86,12 +79,6 @@ def drop_test_clients(
     return df.filter(as_text.isNotNull() & ~as_text.isin(list(test_ids)))
 
 
-def test_client_flag(column: str = specs.CUSTOMER_KEY, test_ids: Iterable[str] = specs.TEST_CLIENT_IDS) -> Column:
-    """True for a null or test customer id (the rows ``drop_test_clients`` drops)."""
-    as_text = F.col(column).cast("string")
-    return as_text.isNull() | as_text.isin(list(test_ids))
-
-
 def keep_allowed(df: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
     """Keep rows whose column is exactly one of ``values`` (case-sensitive)."""
     return df.filter(F.col(column).isin(list(values)))

@@ -26,12 +26,6 @@ from dunning.operators.rollups import (
     typed_arrears,
 )
 
-RECOVERY_MEASURES = (
-    "montant_du", "nb_factures", "montant_recouvre", "montant_impaye_total",
-    "jours_retard_max", "montant_dette_total", "nb_dossiers",
-)
-
-
 def _run_day(run_ts: datetime):
     return F.lit(run_date(run_ts))
 

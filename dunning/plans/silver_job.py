@@ -58,7 +58,7 @@ def silver_table(raw: DataFrame, table: str, run_ts: datetime, silver_root: str)
         parsed = parsed.drop(CORRUPT)
     silver = to_silver(parsed, table, run_ts)
     lake.silver_parquet_sink(silver, silver_root, table)
-    written = lake.read_parquet(spark_of(raw), lake.silver_path(silver_root, table)).count()
+    written = lake.read_parquet(raw.sparkSession, lake.silver_path(silver_root, table)).count()
     return {
         "table_name": table,
         "rows_read": int(read["rows_read"]),
@@ -67,10 +67,6 @@ def silver_table(raw: DataFrame, table: str, run_ts: datetime, silver_root: str)
     }
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 def build_silver(
     spark: SparkSession,
     read_raw: RawReader,
