@@ -1,9 +1,14 @@
 """Reading the collection platform's paged API as a Spark data source.
 
 ``spark.read.format("paged_api")`` fetches ``<base_url>/api/data/<feed>?page=N&limite=M``
-from page 1 while the previous reply says another page follows.  Each feed is
-one input partition, so feeds are fetched in parallel on the executors while
-the pages of one feed follow the has-next chain.  A failed attempt (network
+from page 1 while the previous reply says another page follows.  The reader
+asks each feed for page 1 when it plans the read; when the reply announces
+``total_pages``, the pages are split into ranges of ``pages_per_partition``,
+one input partition each, fetched in parallel on the executors, and the last
+range carries on while the replies say another page follows.  Without a page
+count the feed is one partition that follows the has-next chain.  The flag
+alone decides where a feed ends: ``dunning.sources.api_pages`` resolves the
+fetch log and ignores pages fetched past the end.  A failed attempt (network
 error, timeout or an HTTP status other than 200) is retried up to ``attempts``
 in all, waiting ``delays`` seconds between attempts; a reply that is not valid
 JSON ends the feed without retry.  One row is emitted per attempt, in the
@@ -76,10 +81,13 @@ def _fetch_recorded(url: str) -> tuple[int | None, str | None, str | None]:
 
 
 class FeedPartition(InputPartition):
-    """One feed of one ingestion run."""
+    """A range of pages of one feed; ``last`` is None when the range carries on
+    while the replies say another page follows."""
 
-    def __init__(self, feed: str):
+    def __init__(self, feed: str, first: int = 1, last: int | None = None):
         self.feed = feed
+        self.first = first
+        self.last = last
 
 
 class PagedApiReader(DataSourceReader):
@@ -92,13 +100,36 @@ class PagedApiReader(DataSourceReader):
         self.timeout = float(options.get("timeout", 180))
         self.delays = [float(d) for d in options.get("delays", "5,15").split(",")]
         self.run_id = int(options.get("run_id", int(time.time())))
+        self.pages_per_partition = int(options.get("pages_per_partition", 0))
+
+    def _announced_pages(self, feed: str) -> int | None:
+        """The page count page 1 announces, or None (no count, or no reply)."""
+        url = f"{self.base_url}/api/data/{feed}?page=1&limite={self.page_size}&tentative=1"
+        status, body, _ = fetch(url, self.timeout)
+        if status != 200:
+            return None
+        try:
+            total = json.loads(body).get("total_pages")
+        except (ValueError, AttributeError):
+            return None
+        return total if isinstance(total, int) and total > 0 else None
 
     def partitions(self):
-        return [FeedPartition(f) for f in self.feeds]
+        parts = []
+        for feed in self.feeds:
+            total = self._announced_pages(feed) if self.pages_per_partition > 0 else None
+            if not total or total <= self.pages_per_partition:
+                parts.append(FeedPartition(feed))
+                continue
+            starts = list(range(1, total + 1, self.pages_per_partition))
+            for i, first in enumerate(starts):
+                last = None if i == len(starts) - 1 else first + self.pages_per_partition - 1
+                parts.append(FeedPartition(feed, first, last))
+        return parts
 
     def read(self, partition: FeedPartition):
-        feed, page = partition.feed, 1
-        while True:
+        feed, page = partition.feed, partition.first
+        while partition.last is None or page <= partition.last:
             status, body = None, None
             for attempt in range(1, self.attempts + 1):
                 url = f"{self.base_url}/api/data/{feed}?page={page}&limite={self.page_size}&tentative={attempt}"
@@ -146,9 +177,13 @@ def fetch_log(
     attempts: int = 3,
     timeout: float = 180,
     delays: tuple[float, ...] = (5, 15),
+    pages_per_partition: int = 0,
 ) -> DataFrame:
     """Fetch one ingestion run from the API and return its fetch log.
 
+    With ``pages_per_partition`` > 0, feeds that announce a page count are
+    fetched as parallel page ranges.
+
     The log is checkpointed, so landing the feeds and reporting on them read
     the same replies and the API is called once.
     """
@@ -161,6 +196,7 @@ def fetch_log(
         .option("timeout", str(timeout))
         .option("delays", ",".join(str(d) for d in delays))
         .option("run_id", str(run_id if run_id is not None else int(time.time())))
+        .option("pages_per_partition", str(pages_per_partition))
     )
     if tables:
         reader = reader.option("tables", ",".join(tables))

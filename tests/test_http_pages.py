@@ -45,3 +45,18 @@ def test_reader_follows_pages_retries_and_lands(spark, scratch):
     bronze.ingest_to_bronze(log, scratch)
     assert spark.read.json(os.path.join(scratch, "incoming", "factures")).count() == 2
     assert api_pages.ingest_report(api_pages.feed_outcomes(log)).collect()[0]["nb_tables_ok"] == 1
+
+
+def test_page_ranges_fetched_in_parallel_resolve_like_one_walk(spark, scratch):
+    api = os.path.join(scratch, "api")
+    # recorded replies, made up for the test: the page count is wrong on purpose
+    for page in range(1, 6):
+        _record(api, "relances", page, {"page": page, "a_page_suivante": page < 5, "total_pages": 3,
+                                          "donnees": [{"relance_id": page}]})
+    _record(api, "relances", 6, {"page": 6, "a_page_suivante": False, "donnees": [{"relance_id": 99}]})
+    walked = fetch_log(spark, f"file://{api}", ["relances"], run_id=1, delays=(0,))
+    ranged = fetch_log(spark, f"file://{api}", ["relances"], run_id=2, delays=(0,), pages_per_partition=1)
+    assert ranged.rdd.getNumPartitions() == 3
+    for log in (walked, ranged):
+        records = sorted(json.loads(r["record"])["relance_id"] for r in api_pages.unnest_pages(log).collect())
+        assert records == [1, 2, 3, 4, 5]
