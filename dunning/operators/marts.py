@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunning import specs
-from dunning.functions.numbers import count_percent, safe_percent, to_client_key, to_money
+from dunning.functions.numbers import count_percent, safe_percent, to_money
 from dunning.functions.tiers import active_dispute_flag, contract_status, reminder_tier, risk_tier
 from dunning.operators.cleaning import keep_allowed, run_date, run_ts_literal
 from dunning.operators.rollups import (
@@ -24,6 +24,7 @@ from dunning.operators.rollups import (
     payment_rollup,
     status_counts,
     typed_arrears,
+    with_customer_key,
 )
 
 def _run_day(run_ts: datetime):
@@ -44,14 +45,13 @@ def customer_recovery(
     Facts of customers missing from the customer table are left out; measures
     of customers with no facts are 0 (the due date stays null).
     """
-    arrears_key = to_client_key(F.col("client_id"))
-    typed = typed_arrears(arrears).withColumn("client_id", arrears_key).filter(F.col("client_id").isNotNull())
-    base = customers.select("client_id", "nom", "prenom", "segment", "statut_client", "score_risque")
+    typed = with_customer_key(typed_arrears(arrears)).filter(F.col("client_id").isNotNull())
+    base = with_customer_key(customers).select("client_id", "nom", "prenom", "segment", "statut_client", "score_risque")
     joined = (
-        base.join(invoice_rollup(invoices), "client_id", "left")
-        .join(payment_rollup(payments), "client_id", "left")
+        base.join(invoice_rollup(with_customer_key(invoices)), "client_id", "left")
+        .join(payment_rollup(with_customer_key(payments)), "client_id", "left")
         .join(arrears_rollup(typed), "client_id", "left")
-        .join(case_rollup(cases), "client_id", "left")
+        .join(case_rollup(with_customer_key(cases)), "client_id", "left")
     )
     zero = F.lit(0)
     due = F.coalesce(F.col("montant_facture"), zero.cast("decimal(28,2)"))
@@ -82,7 +82,7 @@ def reminder_effectiveness(reminders: DataFrame, run_ts: datetime) -> DataFrame:
     """``gold_relances``: per customer with reminders, counts per exact outcome,
     the share followed by a payment and an effectiveness tier."""
     counts = status_counts(
-        reminders,
+        with_customer_key(reminders),
         "client_id",
         "relance_id",
         "resultat",
@@ -112,7 +112,7 @@ def dispute_summary(disputes: DataFrame, run_ts: datetime) -> DataFrame:
     """``gold_litiges``: per customer with disputes, counts per exact status and
     an active-dispute flag.  Customers unknown to the customer table stay."""
     counts = status_counts(
-        disputes,
+        with_customer_key(disputes),
         "client_id",
         "litige_id",
         "statut_litige",
@@ -138,7 +138,7 @@ def contract_churn(contracts: DataFrame, run_ts: datetime) -> DataFrame:
     """``gold_contrats``: per customer with contracts, counts per exact status and
     an overall status; customers whose statuses are all other values churned."""
     counts = status_counts(
-        contracts,
+        with_customer_key(contracts),
         "client_id",
         "contrat_id",
         "statut_contrat",
@@ -184,7 +184,7 @@ def case_recoveries(cases: DataFrame, recovery: DataFrame) -> DataFrame:
     """Each collection case with its customer's total recovered amount (0 when the
     customer has no recovery row); a customer's amount repeats on each case."""
     recovered = recovery.select(F.col("id_client").alias("client_id"), "montant_recouvre")
-    return cases.select(
+    return with_customer_key(cases).select(
         "dossier_id", "client_id", "agence_recouvrement",
         to_money(F.col("montant_total_dette")).alias("montant_total_dette_num"),
     ).join(recovered, "client_id", "left").select(
@@ -204,7 +204,7 @@ def agency_performance(
     per-customer recovery is one-to-one and a customer with many cases adds one
     row, not many, to the join.
     """
-    valid = keep_allowed(cases, "agence_recouvrement", specs.VALID_AGENCIES)
+    valid = keep_allowed(with_customer_key(cases), "agence_recouvrement", specs.VALID_AGENCIES)
     per_customer = valid.groupBy("agence_recouvrement", "client_id").agg(
         F.count("dossier_id").alias("n_cases"),
         F.count(F.lit(1)).alias("n_rows"),

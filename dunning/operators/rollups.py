@@ -15,6 +15,19 @@ from pyspark.sql import functions as F
 from dunning.functions.numbers import to_client_key, to_days, to_money
 
 
+def with_customer_key(df: DataFrame, column: str = "client_id") -> DataFrame:
+    """``df`` with its customer id as a bigint.
+
+    JSON schema inference turns the whole column into text when one value is
+    dirty; such text ids are read as integers (text that is not an integer
+    becomes null and matches no customer), so joins on the id never depend on
+    implicit casts.
+    """
+    if dict(df.dtypes).get(column) == "string":
+        return df.withColumn(column, to_client_key(F.col(column)))
+    return df
+
+
 def typed_arrears(arrears: DataFrame) -> DataFrame:
     """Silver arrears with the amount as ``decimal(18,2)`` and days as int."""
     return arrears.select(

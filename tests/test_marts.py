@@ -127,3 +127,20 @@ def test_risk_and_reminder_thresholds(spark):
     got = {r["id_client"]: (r["taux_efficacite_relance"], r["efficacite_categorie"])
            for r in marts.reminder_effectiveness(reminders, RUN).collect()}
     assert got == {1: (19.99, "FAIBLE"), 2: (20.0, "MOYENNE"), 3: (49.99, "MOYENNE"), 4: (50.0, "EFFICACE")}
+
+
+def test_text_customer_ids_are_read_as_integers(spark, portfolio):
+    # one dirty id turns the whole column into text, as JSON inference does
+    invoices = spark.createDataFrame(
+        [(11, "1", "100.00", "2024-01-31"), (12, "2", "50.00", "2024-02-15"), (13, "x12", "9.00", "2024-01-01")],
+        "facture_id bigint, client_id string, montant_total string, date_echeance string",
+    )
+    customers = spark.createDataFrame([(1, "A", "a", "p", "actif", 1), (2, "B", "b", "p", "actif", 2)],
+                                      "client_id bigint, nom string, prenom string, segment string, statut_client string, score_risque bigint")
+    none = spark.createDataFrame([], "paiement_id bigint, client_id bigint, montant_paye string")
+    arrears = spark.createDataFrame([], "impaye_id bigint, client_id string, montant_impaye string, jours_retard string, bucket_anciennete string")
+    cases = spark.createDataFrame([], "dossier_id bigint, client_id string, montant_total_dette string, agence_recouvrement string")
+    rows = _by_id(marts.customer_recovery(customers, invoices, none, arrears, cases, RUN))
+    assert (rows[1]["montant_du"], rows[2]["montant_du"]) == (Decimal("100.00"), Decimal("50.00"))
+    reminders = spark.createDataFrame([(1, " 7", "refus"), (2, "7", "refus")], "relance_id bigint, client_id string, resultat string")
+    assert dict(marts.reminder_effectiveness(reminders, RUN).dtypes)["id_client"] == "bigint"
