@@ -17,6 +17,7 @@ from dunning import specs
 from dunning.functions.numbers import count_percent, safe_percent, to_money
 from dunning.functions.tiers import active_dispute_flag, contract_status, reminder_tier, risk_tier
 from dunning.operators.cleaning import keep_allowed, run_date, run_ts_literal
+from dunning.operators.joins import skew_split_join
 from dunning.operators.rollups import (
     arrears_rollup,
     case_rollup,
@@ -182,12 +183,17 @@ def arrears_aging(arrears: DataFrame, run_ts: datetime, approximate: bool = Fals
 
 def case_recoveries(cases: DataFrame, recovery: DataFrame) -> DataFrame:
     """Each collection case with its customer's total recovered amount (0 when the
-    customer has no recovery row); a customer's amount repeats on each case."""
+    customer has no recovery row); a customer's amount repeats on each case.
+
+    The recovery side has one row per customer, so a customer holding many of
+    the cases is joined against a broadcast copy of its row (``skew_split_join``).
+    """
     recovered = recovery.select(F.col("id_client").alias("client_id"), "montant_recouvre")
-    return with_customer_key(cases).select(
+    typed = with_customer_key(cases).select(
         "dossier_id", "client_id", "agence_recouvrement",
         to_money(F.col("montant_total_dette")).alias("montant_total_dette_num"),
-    ).join(recovered, "client_id", "left").select(
+    )
+    return skew_split_join(typed, recovered, "client_id", "left").select(
         "dossier_id", "client_id", "agence_recouvrement", "montant_total_dette_num",
         F.coalesce(F.col("montant_recouvre"), F.lit(0).cast("decimal(28,2)")).alias("montant_recouvre"),
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dunning import specs
 from dunning.functions.numbers import to_client_key
 from dunning.operators import marts
+from dunning.operators.joins import skew_split_join
 from dunning.operators.silver import prepare_versions, to_silver
 from dunning.sources import lake
 
@@ -111,11 +112,11 @@ def refresh_customer_recovery(
     current = lake.gold_parquet_scan(spark, gold_root, specs.GOLD_RECOVERY)
     affected = changed_customers(before, after).checkpoint(eager=True)
 
-    ids = affected.withColumnRenamed("client_id", "_cid")
-
     def only_affected(df: DataFrame) -> DataFrame:
-        client = to_client_key(df["client_id"]) if dict(df.dtypes)["client_id"] == "string" else df["client_id"]
-        return df.join(ids, client == ids["_cid"], "left_semi")
+        client = F.col("client_id")
+        keyed = df.withColumn("_cid", to_client_key(client) if dict(df.dtypes)["client_id"] == "string" else client)
+        ids = affected.select(F.col("client_id").alias("_cid"))
+        return skew_split_join(keyed, ids, "_cid", "left_semi").drop("_cid")
 
     recomputed = marts.customer_recovery(*[only_affected(after[t]) for t in RECOVERY_INPUTS], run_ts)
     affected_ids = affected.select(F.col("client_id").alias("id_client"))
