@@ -86,7 +86,7 @@ def _same_bytes(documents: DataFrame, pairs: DataFrame) -> DataFrame:
 
     wanted = pairs.select("digest", F.explode(F.array("new_id", "old_id")).alias("doc_id"))
     texts = (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-             .join(wanted, "doc_id").select("digest", "text").mapInPandas(normalise, "digest binary, text binary"))
+             .join(wanted.hint("merge"), "doc_id").select("digest", "text").mapInPandas(normalise, "digest binary, text binary"))
     return texts.groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low = high").select("digest")
 
 

@@ -10,7 +10,10 @@ from dunning.llm.language import identify_language, learn_prototypes
 from dunning.llm.mixing import plan_mix, word_count
 from dunning.llm.near_duplicates import near_duplicates
 from dunning.llm.packing import packed_sequences
+from dunning.llm.quality_model import quality_by_perplexity
+from dunning.llm.repeated_lines import without_repeated_lines
 from dunning.llm.repetition import repetition_quality
+from dunning.llm.text_scores import text_scores
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +60,21 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2,048 tokens."""
     return packed_sequences(documents(spark, folder))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of lines that the corpus held before."""
+    return without_repeated_lines(documents(spark, folder))
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document; one in seven is held out of training."""
+    docs = documents(spark, folder).withColumn("held_out", F.coalesce(_draw(7) == 2, F.lit(False)))
+    return text_scores(docs, docs.where("not held_out")).select(
+        "doc_id", F.coalesce(_draw(7) == 2, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def trusted_style(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity and verdict of every document under a model of those labelled good and not toxic."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return quality_by_perplexity(documents(spark, folder), labels.where("quality = 1 and toxic = 0"))
