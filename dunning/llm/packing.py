@@ -25,6 +25,7 @@ END_OF_DOCUMENT = 0
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 1024
 GROUP_PIECES = 2000
+TEXTS_AT_ONCE = 500
 
 
 def best_fit(lengths: Iterable[int], room: int = SEQUENCE_TOKENS, most_open: int = OPEN_SEQUENCES) -> Iterator[tuple[int, int]]:
@@ -59,12 +60,14 @@ def token_pieces(documents: DataFrame, vocabulary: str | None = None, room: int
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(vocabulary_path(vocabulary))
         for batch in batches:
-            pieces = []
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = np.append(encoder.encode(text), np.uint32(END_OF_DOCUMENT)).astype("<u4")
-                for start in range(0, len(ids), room):
-                    part = ids[start:start + room]
-                    pieces.append((doc_id, start // room, start, len(part), zlib.crc32(part.tobytes())))
+            pieces, doc_ids, texts = [], batch["doc_id"].astype("Int64"), batch["text"].tolist()
+            for first in range(0, len(texts), TEXTS_AT_ONCE):
+                encoded = encoder.encode(texts[first:first + TEXTS_AT_ONCE])
+                for doc_id, ids in zip(doc_ids[first:first + TEXTS_AT_ONCE], encoded):
+                    ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
+                    for start in range(0, len(ids), room):
+                        part = ids[start:start + room]
+                        pieces.append((doc_id, start // room, start, len(part), zlib.crc32(part.tobytes())))
             yield pd.DataFrame(pieces, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInPandas(

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words remembered per Python worker: some 200 bytes each.
-REMEMBERED = 200_000
-MARK = "0"
+REMEMBERED = 1_200_000
+SEPARATOR = "0"
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -27,7 +26,9 @@ def word_encoder(path: str) -> WordEncoder:
 class WordEncoder:
     """Encodes texts word by word, remembering words: most of a text is made of few words.
 
-    New words are encoded together, with the digit 0 between them as a mark; words
+    The vocabulary ignores case and never joins a letter and a punctuation mark in
+    one token, so a word with a full stop or comma is the word and the mark.  New
+    words are encoded together, with the digit 0 between them as a separator; words
     that hold a 0 themselves are encoded alone.
     """
 
@@ -35,30 +36,36 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._mark = self._encode([MARK])[0]
-        self._known: dict[bytes, list[int]] = {}
+        self._separator = self._encode([SEPARATOR])[0][0]
+        self._known: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[bytes]) -> None:
-        marked = [w for w in words if b"0" in w]
-        self._known.update(zip(marked, self._encode([w.decode("utf-8", "replace") for w in marked])))
+    def _learn(self, words: set[bytes]) -> None:
+        alone = [w for w in words if b"0" in w]
+        for word, ids in zip(alone, self._encode([w.decode("utf-8", "replace") for w in alone])):
+            self._known[word] = np.array(ids, np.uint32).tobytes()
         plain = [w for w in words if b"0" not in w]
         if plain:
-            ids = self._encode([f" {MARK} ".join(w.decode("utf-8", "replace") for w in plain)])[0]
-            ends = np.flatnonzero(np.array(ids) == self._mark[0]).tolist() + [len(ids)]
-            start = 0
+            ids = np.array(self._encode([f" {SEPARATOR} ".join(w.decode("utf-8", "replace") for w in plain)])[0], np.uint32)
+            ends = [*np.flatnonzero(ids == self._separator).tolist(), len(ids)]
+            packed, start = ids.tobytes(), 0
             for word, end in zip(plain, ends, strict=True):
-                self._known[word] = ids[start:end]
+                self._known[word] = packed[4 * start:4 * end]
                 start = end + 1
 
-    def encode(self, text: bytes | None) -> np.ndarray:
-        """The ids of a whole text, without special tokens added."""
-        words = (text or b"").split()
+    def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
+        """The ids of whole texts, without special tokens added."""
+        # the special tokens' own strings are told apart by case
+        words = [(text if b"<|" in text else text.lower()).split() for text in (t or b"" for t in texts)]
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        new = list(set(words).difference(self._known))
+        new = set().union(*words).difference(self._known)
         if new:
-            self._learn(new)
-        return np.fromiter(chain.from_iterable(map(self._known.__getitem__, words)), np.uint32)
+            marked = {w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalpha()}
+            parts = (new - marked).union(w[:-1] for w in marked).union(w[-1:] for w in marked)
+            self._learn(parts.difference(self._known))
+            for word in marked:
+                self._known[word] = self._known[word[:-1]] + self._known[word[-1:]]
+        return [np.frombuffer(b"".join(map(self._known.__getitem__, own)), np.uint32) for own in words]
