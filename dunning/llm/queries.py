@@ -12,6 +12,7 @@ from dunning.llm.near_duplicates import near_duplicates
 from dunning.llm.packing import packed_sequences
 from dunning.llm.quality_model import quality_by_perplexity
 from dunning.llm.repeated_lines import without_repeated_lines
+from dunning.llm.repeated_passages import without_repeated_passages
 from dunning.llm.repetition import repetition_quality
 from dunning.llm.text_scores import text_scores
 
@@ -78,3 +79,8 @@ def trusted_style(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity and verdict of every document under a model of those labelled good and not toxic."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     return quality_by_perplexity(documents(spark, folder), labels.where("quality = 1 and toxic = 0"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in 50-byte strings that smaller ids hold, and the digest of the rest."""
+    return without_repeated_passages(documents(spark, folder)).drop("kept")
