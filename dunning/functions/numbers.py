@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 # Optional spaces, optional sign, digits with an optional point and fraction or a
 # point and digits, optional exponent, optional spaces.
-DECIMAL_NUMERAL = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_NUMERAL = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 # The same without an exponent: the only form accepted for days overdue.
-PLAIN_NUMERAL = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$"
+PLAIN_NUMERAL = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *\z"
 # A numeral whose value is at least zero: no minus sign, or a minus on zero.
 NON_NEGATIVE_NUMERAL = (
-    r"^ *(\+?([0-9]+\.?[0-9]*|\.[0-9]+)|-(0+\.?0*|\.0+))([eE][+-]?[0-9]+)? *$"
+    r"^ *(\+?([0-9]+\.?[0-9]*|\.[0-9]+)|-(0+\.?0*|\.0+))([eE][+-]?[0-9]+)? *\z"
 )
 # An integer id sent as text.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 MONEY_TYPE = "decimal(18,2)"
 RATE_TYPE = "decimal(35,2)"

@@ -48,12 +48,12 @@ def strip_junk_suffix(c: Column, chars: str = specs.JUNK_SUFFIX_CHARS) -> Column
 def nullify_placeholders(c: Column, tokens: Iterable[str] = specs.PLACEHOLDER_TOKENS) -> Column:
     """Null out values that, upper-cased, are one of the placeholder tokens.
 
-    Values longer (in bytes) than the longest token cannot match and skip the
+    Values with more characters than the longest token cannot match and skip the
     upper-casing.
     """
     tokens = list(tokens)
-    longest = max(len(t.encode("utf-8")) for t in tokens)
-    return F.when((F.octet_length(c) > longest) | ~F.upper(c).isin(tokens), c)
+    longest = max(len(t) for t in tokens)
+    return F.when((F.length(c) > longest) | ~F.upper(c).isin(tokens), c)
 
 
 def collapse_spaces(c: Column) -> Column:

@@ -39,7 +39,7 @@ def suffix_buckets(data: np.ndarray, depth: int) -> np.ndarray:
         if not len(shared):
             break
         ahead = np.where(shared + step < len(bucket), bucket[np.minimum(shared + step, len(bucket) - 1)], -1)
-        order = np.lexsort((ahead, bucket[shared]))
+        order = np.argsort((bucket[shared] << 32) | (ahead + 1))  # one key of both; places fit in 32 bits
         own, ahead = bucket[shared][order], ahead[order]
         new_own = np.concatenate([[True], own[1:] != own[:-1]])
         start = _first_of_run(new_own | np.concatenate([[True], ahead[1:] != ahead[:-1]]))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dunning import specs
 from dunning.operators import marts
-from dunning.plans.silver_job import RawReader, build_silver
+from dunning.plans.silver_job import RawReader, build_silver, silver_schemas
 from dunning.sources import lake
 
 AUDIT_SCHEMA = "mart string, rows_written bigint"
@@ -41,7 +41,8 @@ def build_gold(
 ) -> DataFrame:
     """Build all seven marts from the silver tables under ``silver_root``.
 
-    Returns one row per mart with the rows written.
+    ``silver_schemas`` lets a silver table that is absent or has no rows count as
+    empty.  Returns one row per mart with the rows written.
     """
     schemas = silver_schemas or {}
     s = {t: lake.silver_parquet_scan(spark, silver_root, t, schemas.get(t)) for t in GOLD_INPUTS}
@@ -84,5 +85,5 @@ def refresh(spark: SparkSession, read_raw: RawReader, lake_root: str, run_ts: da
     the portfolio KPI row as written.
     """
     build_silver(spark, read_raw, lake_root, run_ts)
-    build_gold(spark, lake_root, lake_root, run_ts)
+    build_gold(spark, lake_root, lake_root, run_ts, silver_schemas(read_raw, GOLD_INPUTS, run_ts))
     return lake.gold_parquet_scan(spark, lake_root, specs.GOLD_KPIS)

@@ -34,7 +34,8 @@ def replace_rows(result: DataFrame, touched_labels: DataFrame, path: str, partit
     label = F.col(partition_by)
     changes = result.join(touched_labels, result[partition_by].eqNullSafe(touched_labels[partition_by]), "left_semi")
     changes = changes.checkpoint(eager=True)
-    emptied = touched_labels.join(changes.select(label).distinct(), partition_by, "left_anti")
+    written = changes.select(label.alias("written")).distinct()
+    emptied = touched_labels.join(written, touched_labels[partition_by].eqNullSafe(written["written"]), "left_anti")
     if emptied.isEmpty():
         writer = changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.option("compression", "snappy").partitionBy(partition_by).parquet(path)
@@ -82,10 +83,11 @@ def changed_customers(before: Mapping[str, DataFrame], after: Mapping[str, DataF
     frames = []
     for table in RECOVERY_INPUTS:
         key = specs.FEED_BY_NAME[table].key
-        old = before[table].select(key, specs.RECORD_ID, "client_id")
-        new = after[table].select(key, specs.RECORD_ID, "client_id")
-        removed = old.join(new, [key, specs.RECORD_ID], "left_anti")
-        added = new.join(old, [key, specs.RECORD_ID], "left_anti")
+        old, new = (side[table].select(F.col(key).alias(f"{when}_key"), F.col(specs.RECORD_ID).alias(f"{when}_hash"), "client_id")
+                    for when, side in (("old", before), ("new", after)))
+        same = F.col("old_key").eqNullSafe(F.col("new_key")) & (F.col("old_hash") == F.col("new_hash"))
+        removed = old.join(new, same, "left_anti")
+        added = new.join(old, same, "left_anti")
         frames += [_customer_ids(removed), _customer_ids(added)]
     out = frames[0]
     for f in frames[1:]:

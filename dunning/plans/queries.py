@@ -34,7 +34,7 @@ from dunning.operators.rollups import (
 )
 from dunning.operators.silver import to_silver
 from dunning.plans import gold_job
-from dunning.plans.silver_job import build_silver, parquet_feed_reader
+from dunning.plans.silver_job import build_silver, parquet_feed_reader, silver_schemas
 from dunning.plans.workspace import new_run_folder
 from dunning.sources import api_pages, bronze, lake
 
@@ -282,8 +282,9 @@ def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
 def silver_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Build silver, then the seven marts from it; the per-mart row counts."""
     root = new_run_folder(spark, "silver-to-gold")
-    build_silver(spark, parquet_feed_reader(spark, folder), root, RUN_TS, gold_job.GOLD_INPUTS)
-    return gold_job.build_gold(spark, root, root, RUN_TS)
+    read_raw = parquet_feed_reader(spark, folder)
+    build_silver(spark, read_raw, root, RUN_TS, gold_job.GOLD_INPUTS)
+    return gold_job.build_gold(spark, root, root, RUN_TS, silver_schemas(read_raw, gold_job.GOLD_INPUTS, RUN_TS))
 
 
 def bronze_to_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:

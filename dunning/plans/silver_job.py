@@ -19,6 +19,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dunning import specs
 from dunning.operators.silver import to_silver
@@ -58,7 +59,7 @@ def silver_table(raw: DataFrame, table: str, run_ts: datetime, silver_root: str)
         parsed = parsed.drop(CORRUPT)
     silver = to_silver(parsed, table, run_ts)
     lake.silver_parquet_sink(silver, silver_root, table)
-    written = lake.read_parquet(raw.sparkSession, lake.silver_path(silver_root, table)).count()
+    written = lake.read_parquet(raw.sparkSession, lake.silver_path(silver_root, table), silver.schema).count()
     return {
         "table_name": table,
         "rows_read": int(read["rows_read"]),
@@ -67,6 +68,15 @@ def silver_table(raw: DataFrame, table: str, run_ts: datetime, silver_root: str)
     }
 
 
+def silver_schemas(read_raw: RawReader, tables: Iterable[str], run_ts: datetime) -> dict[str, StructType]:
+    """The silver schema of each table, so that one cleaned to no rows can still be read."""
+    schemas = {}
+    for table in tables:
+        raw = read_raw(table)
+        schemas[table] = to_silver(raw.drop(CORRUPT), table, run_ts).schema
+    return schemas
+
+
 def build_silver(
     spark: SparkSession,
     read_raw: RawReader,

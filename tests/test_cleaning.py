@@ -106,3 +106,14 @@ def test_silver_keeps_newest_version_and_one_null_key(spark):
     assert out[1]["montant"] == "20"
     assert out[None]["client_id"] == "7"
     assert out[1]["eventdate"] == "2025-01-31" and out[1]["source"] == "api_externe"
+
+
+def test_a_final_newline_is_not_part_of_a_numeral_and_length_counts_characters(spark):
+    from pyspark.sql import functions as F
+
+    from dunning.functions.numbers import to_days, to_money
+    from dunning.functions.text import nullify_placeholders
+
+    df = spark.createDataFrame([("12\n", "undef\u0131ned")], "n string, t string")
+    row = df.select(to_money(F.col("n")), to_days(F.col("n")), nullify_placeholders(F.col("t"))).first()
+    assert tuple(row) == (None, None, None)

@@ -89,3 +89,44 @@ def test_silver_from_the_json_landing_zone(spark, scratch):
     assert [(r["rows_read"], r["rows_corrupt"], r["rows_written"]) for r in audit] == [(3, 1, 1)]
     row = lake.silver_parquet_scan(spark, scratch, "litiges").collect()[0]
     assert row["litige_id"] == 1 and row["statut_litige"] in {"ouvert", "en cours"}
+
+
+def _attempt(spark, feeds):
+    body = '{"page": 1, "a_page_suivante": false, "donnees": [{"x": 1}]}'
+    rows = [(i, 1, f, 1, 2, 1, datetime(2024, 3, 31, 1), 200, body, None) for i, f in enumerate(feeds)]
+    return spark.createDataFrame(rows, "fetch_id bigint, run_id bigint, flux string, page int, limite int, tentative int, "
+                                       "fetched_at timestamp_ntz, http_status int, body string, erreur string")
+
+
+def test_a_landing_repeated_after_a_failed_write_lands_each_record_once(spark, scratch, monkeypatch):
+    log, sink = _attempt(spark, ["contrats", "litiges"]), bronze.bronze_json_sink
+
+    def failing(records, root, feed):
+        sink(records, root, feed)
+        if feed == "litiges":
+            raise OSError("the disk is full")
+
+    monkeypatch.setattr(bronze, "bronze_json_sink", failing)
+    with pytest.raises(OSError):
+        bronze.ingest_to_bronze(log, scratch)
+    monkeypatch.setattr(bronze, "bronze_json_sink", sink)
+    bronze.ingest_to_bronze(log, scratch)
+    for feed in ("contrats", "litiges"):
+        rows = bronze.landed_rows(spark, scratch, feed).collect()
+        assert [(r["x"], r["eventdate"]) for r in rows] == [(1, date(2024, 3, 31))]
+
+
+def test_a_feed_of_test_accounts_only_is_written_empty(spark, scratch):
+    raw = _disputes(spark, [(1, 9999999, "ouvert", date(2024, 1, 1), datetime(2024, 1, 1))])
+    audit = build_silver(spark, lambda table: raw, scratch, RUN, ["litiges"]).collect()
+    assert [(r["rows_read"], r["rows_written"]) for r in audit] == [(1, 0)]
+
+
+def test_an_unchanged_row_without_a_key_changes_no_customer(spark):
+    from dunning.plans.incremental import RECOVERY_INPUTS, changed_customers
+    from dunning import specs
+
+    side = {t: spark.createDataFrame([(None, "h", 5)], f"{specs.FEED_BY_NAME[t].key} bigint, record_id string, client_id bigint")
+            if t != "debiteurs" else spark.createDataFrame([(5, "h")], "client_id bigint, record_id string")
+            for t in RECOVERY_INPUTS}
+    assert changed_customers(side, side).count() == 0
