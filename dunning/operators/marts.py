@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunning import specs
@@ -300,3 +300,52 @@ def customer_dashboard_view(
         .join(disputes.select("id_client", "nb_litiges_total", "a_litige_actif"), "id_client", "left")
         .join(contracts.select("id_client", "nb_contrats_total", "statut_global"), "id_client", "left")
     )
+
+
+def dispute_reason_summary(disputes: DataFrame, run_ts: datetime) -> DataFrame:
+    """Per dispute reason, as written: disputes by status, customers concerned and amounts disputed.
+
+    A missing reason is a reason of its own.  Amounts are null where no dispute
+    has a readable one.
+    """
+    status, amount = F.col("statut_litige"), to_money(F.col("montant_conteste"))
+    active = status.isin(specs.DISPUTE_OPEN, specs.DISPUTE_ONGOING)
+    return with_customer_key(disputes).groupBy("motif_litige").agg(
+        F.count("*").alias("nb_litiges_total"),
+        F.count_if(status == specs.DISPUTE_OPEN).alias("nb_litiges_ouverts"),
+        F.count_if(status == specs.DISPUTE_ONGOING).alias("nb_litiges_en_cours"),
+        F.count_if(status == specs.DISPUTE_CLOSED).alias("nb_litiges_clotures"),
+        F.count_distinct("client_id").alias("nb_clients"),
+        F.sum(amount).cast("decimal(28,2)").alias("montant_conteste_total"),
+        F.sum(F.when(active, amount)).cast("decimal(28,2)").alias("montant_conteste_actif"),
+    ).withColumn("eventdate", _run_day(run_ts))
+
+
+def _due_dates() -> Column:
+    """The dates on which a plan's instalments fall due; null if the plan does not say."""
+    text = F.col("date_premiere_echeance")
+    day = (F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
+           .when(text.rlike(r"^\d{2}/\d{2}/\d{4}\z"), F.try_to_timestamp(text, F.lit("dd/MM/yyyy")))).cast("date")
+    numbers = F.when((F.col("nb_echeances") > 0) & day.isNotNull(), F.sequence(F.lit(0), F.col("nb_echeances").cast("int") - 1))
+    every = F.lower("periodicite")
+    return (F.when(every == "mensuelle", F.transform(numbers, lambda i: F.add_months(day, i)))
+            .when(every == "trimestrielle", F.transform(numbers, lambda i: F.add_months(day, i * 3)))
+            .when(every == "hebdomadaire", F.transform(numbers, lambda i: F.date_add(day, i * 7))))
+
+
+def instalment_plan_summary(plans: DataFrame, run_ts: datetime) -> DataFrame:
+    """Per customer, plan status and calendar month: plans with an instalment due, instalments and their sum.
+
+    Plans whose dates cannot be told count under a null month, without instalments.
+    """
+    group = ["client_id", "statut_echeancier", "mois"]
+    due = with_customer_key(plans).select(
+        "client_id", "statut_echeancier", "echeancier_id", to_money(F.col("montant_echeance")).alias("montant"),
+        F.explode_outer(_due_dates()).alias("jour"),
+    ).withColumn("mois", F.date_format("jour", "yyyy-MM"))
+    per_plan = due.groupBy(*group, "echeancier_id").agg(
+        F.count("jour").alias("nb_echeances"), F.sum(F.when(F.col("jour").isNotNull(), F.col("montant"))).alias("montant_du"))
+    return per_plan.groupBy(*group).agg(
+        F.count("*").alias("nb_echeanciers"), F.sum("nb_echeances").alias("nb_echeances"),
+        F.sum("montant_du").cast("decimal(28,2)").alias("montant_du"),
+    ).withColumnRenamed("client_id", "id_client").withColumn("eventdate", _run_day(run_ts))

@@ -361,3 +361,21 @@ def rejected_labels_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rejected_labels_report(
         silver_frame(spark, folder, "impayes"), silver_frame(spark, folder, "dossiers_recouvrement")
     )
+
+
+# ---------------------------------------------------------------- reasons and instalments
+
+def _publish(spark: SparkSession, label: str, df: DataFrame) -> DataFrame:
+    path = f"{new_run_folder(spark, label)}/{label}"
+    lake.write_parquet(df, path)
+    return lake.read_parquet(spark, path, df.schema)
+
+
+def dispute_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Disputes, customers and amounts per dispute reason."""
+    return _publish(spark, "dispute_reasons", marts.dispute_reason_summary(silver_frame(spark, folder, "litiges"), RUN_TS))
+
+
+def instalment_plan_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Instalments falling due per customer, plan status and month."""
+    return _publish(spark, "instalments", marts.instalment_plan_summary(silver_frame(spark, folder, "echeanciers"), RUN_TS))

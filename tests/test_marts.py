@@ -144,3 +144,26 @@ def test_text_customer_ids_are_read_as_integers(spark, portfolio):
     assert (rows[1]["montant_du"], rows[2]["montant_du"]) == (Decimal("100.00"), Decimal("50.00"))
     reminders = spark.createDataFrame([(1, " 7", "refus"), (2, "7", "refus")], "relance_id bigint, client_id string, resultat string")
     assert dict(marts.reminder_effectiveness(reminders, RUN).dtypes)["id_client"] == "bigint"
+
+
+def test_dispute_reasons_and_instalments_by_hand(spark):
+    from datetime import datetime
+    from decimal import Decimal
+
+    from dunning.operators import marts
+
+    run = datetime(2025, 1, 31, 6)
+    disputes = spark.createDataFrame(
+        [(1, 5, "prix", "ouvert", "10"), (2, 5, "prix", "clôturé", "2.5"), (3, 6, None, "rejeté", "abc")],
+        "litige_id bigint, client_id bigint, motif_litige string, statut_litige string, montant_conteste string")
+    got = {r["motif_litige"]: tuple(r)[1:] for r in marts.dispute_reason_summary(disputes, run).collect()}
+    assert got == {"prix": (2, 1, 0, 1, 1, Decimal("12.50"), Decimal("10.00"), "2025-01-31"),
+                   None: (1, 0, 0, 0, 1, None, None, "2025-01-31")}
+    plans = spark.createDataFrame(
+        [(1, 5, 3, "10", "Mensuelle", "actif", "31/01/2024"), (2, 5, 2, "1", "hebdomadaire", "actif", "2024-02-01"),
+         (3, 5, 2, "1", "parfois", "actif", "2024-02-01")],
+        "echeancier_id bigint, client_id bigint, nb_echeances bigint, montant_echeance string, periodicite string, "
+        "statut_echeancier string, date_premiere_echeance string")
+    got = {r["mois"]: (r["nb_echeanciers"], r["nb_echeances"], r["montant_du"]) for r in marts.instalment_plan_summary(plans, run).collect()}
+    assert got == {"2024-01": (1, 1, Decimal("10.00")), "2024-02": (2, 3, Decimal("12.00")),
+                   "2024-03": (1, 1, Decimal("10.00")), None: (1, 0, None)}
