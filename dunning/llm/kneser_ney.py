@@ -15,7 +15,7 @@ def discounts(counts: np.ndarray) -> np.ndarray:
     once, twice, thrice, four = (max(1, int((counts == i).sum())) for i in (1, 2, 3, 4))
     share = once / (once + 2 * twice)
     taken = [0, 1 - 2 * share * twice / once, 2 - 3 * share * thrice / twice, 3 - 4 * share * four / thrice]
-    return np.clip(taken, 0, [0, 1, 2, 3])
+    return np.clip(taken, [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])  # some is always left to unseen n-grams
 
 
 def probabilities(counts: np.ndarray) -> np.ndarray:
