@@ -9,13 +9,10 @@ exact buckets, where the texts themselves are compared byte for byte.
 
 from __future__ import annotations
 
-import hashlib
 import string
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +22,14 @@ from dunning.llm.saved import saved
 SHARD_KEYS = 1000
 
 
-def text_digests(documents: DataFrame) -> DataFrame:
-    """(doc_id, digest) with the SHA-256 of each whole normalised text; a null text counts as empty."""
+def _normalised():
+    """The text with A-Z in lower case; other capitals stay, and a null text counts as empty."""
+    return F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:  # texts are taken out one at a time, so a batch is never held twice
-            digests = [hashlib.sha256((text.as_py() or b"").lower()).digest() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary())], ["doc_id", "digest"])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        digest, "doc_id long, digest binary")
+def text_digests(documents: DataFrame) -> DataFrame:
+    """(doc_id, digest) with the SHA-256 of each whole normalised text."""
+    return documents.select(F.col("doc_id").cast("long"), F.unhex(F.sha2(_normalised(), 256)).alias("digest"))
 
 
 def _groups(digests: DataFrame) -> DataFrame:
@@ -77,11 +72,10 @@ def screened(groups: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
 
 def _same_bytes(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     """The digests of those pairs (digest, new_id, old_id) whose two texts agree byte for byte."""
-
     wanted = pairs.select("digest", F.explode(F.array("new_id", "old_id")).alias("doc_id"))
-    normalised = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     texts = (documents.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("merge"), "doc_id")
-             .select("digest", normalised.alias("text")))
+             .select("digest", _normalised().alias("text"))
+             .where(F.unhex(F.sha2("text", 256)) == F.col("digest")))  # ids may repeat with other texts
     return texts.groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low = high").select("digest")
 
 
