@@ -13,6 +13,7 @@ The steps, in order:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -55,25 +56,29 @@ def prepare_versions(raw: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataF
 
 
 def current_versions(versions: DataFrame, payload: list[str], key: str | None) -> DataFrame:
-    """Newest row per key (or per hash when the table has no key column)."""
+    """Newest row per key (or per hash when the table has no key column), with its ``payload`` columns."""
     keep = payload + [specs.RECORD_ID]
-    if key is not None and key in payload:
+    if key is not None and key in versions.columns:
         return dedup_by_key(versions, key, LANDED_DAY, LANDED_TS, specs.RECORD_ID, keep)
     return dedup_by_hash(versions, specs.RECORD_ID, LANDED_DAY, LANDED_TS, keep)
 
 
-def to_silver(raw: DataFrame, table: str, run_ts: datetime, key: str | None = None) -> DataFrame:
+def to_silver(
+    raw: DataFrame, table: str, run_ts: datetime, key: str | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Silver form of one raw feed table.
 
     ``key`` defaults to the feed's registered key.  Output columns: the payload
     in raw order, then ``ingested_at``, ``source``, ``table_name``,
-    ``eventdate`` (run date text) and ``record_id``.
+    ``eventdate`` (run date text) and ``record_id``.  With ``columns``, only these
+    of the payload are kept: long texts nobody reads then stay out of the shuffle.
     """
     if key is None and table in specs.FEED_BY_NAME:
         key = specs.FEED_BY_NAME[table].key
     versions, payload = prepare_versions(raw)
-    current = keep_non_negative(current_versions(versions, payload, key))
+    kept = [c for c in payload if columns is None or c in columns or c == specs.AMOUNT_RULE_COLUMN]
+    current = keep_non_negative(current_versions(versions, kept, key))
     stamped = add_lineage(current, table, run_ts)
     lineage = [c for c in specs.LINEAGE_COLUMNS]
-    body = [c for c in payload if c not in lineage]
+    body = [c for c in payload if c not in lineage and (columns is None or c in columns)]
     return stamped.select(*body, *lineage, specs.RECORD_ID)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dunning import specs
 from dunning.functions.text import repair_mojibake as repair_text
-from dunning.operators import marts, reports
+from dunning.operators import histories, marts, reports
 from dunning.operators.cleaning import clean_strings as clean_string_columns
 from dunning.operators.cleaning import payload_columns, record_hash_column
 from dunning.operators.dedup import dedup_by_hash as dedup_hash
@@ -47,9 +47,9 @@ def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(lake.feed_table_path(folder, table))
 
 
-def silver_frame(spark: SparkSession, folder: str, table: str, run_ts: datetime = RUN_TS) -> DataFrame:
-    """The silver form of one feed, as a lazy DataFrame (nothing written)."""
-    return to_silver(read_feed(spark, folder, table), table, run_ts)
+def silver_frame(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
+    """The silver form of one feed, as a lazy DataFrame (nothing written); only the ``columns`` named, if any."""
+    return to_silver(read_feed(spark, folder, table), table, RUN_TS, columns=columns or None)
 
 
 def _publish_silver(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -202,7 +202,8 @@ def customer_recovery(spark: SparkSession, folder: str) -> DataFrame:
 
 def reminder_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
     """The per-customer reminder mart, published as ``gold_relances``."""
-    df = marts.reminder_effectiveness(silver_frame(spark, folder, "relances"), RUN_TS)
+    df = marts.reminder_effectiveness(
+        silver_frame(spark, folder, "relances", "relance_id", "client_id", "resultat"), RUN_TS)
     return _publish_gold(spark, specs.GOLD_REMINDERS, df)
 
 
@@ -265,7 +266,7 @@ def customer_dashboard_view(spark: SparkSession, folder: str) -> DataFrame:
     """One wide row per customer across the four per-customer marts."""
     return marts.customer_dashboard_view(
         _recovery_frame(spark, folder),
-        marts.reminder_effectiveness(silver_frame(spark, folder, "relances"), RUN_TS),
+        marts.reminder_effectiveness(silver_frame(spark, folder, "relances", "relance_id", "client_id", "resultat"), RUN_TS),
         marts.dispute_summary(silver_frame(spark, folder, "litiges"), RUN_TS),
         marts.contract_churn(silver_frame(spark, folder, "contrats"), RUN_TS),
     )
@@ -353,7 +354,7 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_fact_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per fact feed, cleaned rows pointing to an unknown customer."""
-    return reports.orphan_fact_report({t: silver_frame(spark, folder, t) for t in specs.FEED_NAMES})
+    return reports.orphan_fact_report({t: silver_frame(spark, folder, t, "client_id") for t in specs.FEED_NAMES})
 
 
 def rejected_labels_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,3 +380,27 @@ def dispute_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
 def instalment_plan_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Instalments falling due per customer, plan status and month."""
     return _publish(spark, "instalments", marts.instalment_plan_summary(silver_frame(spark, folder, "echeanciers"), RUN_TS))
+
+
+# ---------------------------------------------------------------- invoices, reminders and contracts followed up
+
+def invoice_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """What was paid on each invoice, what remains due, and how far the arrears feed disagrees."""
+    return histories.invoice_settlement(
+        silver_frame(spark, folder, "factures", "facture_id", "client_id", "montant_total"),
+        silver_frame(spark, folder, "paiements", "facture_id", "montant_paye"),
+        silver_frame(spark, folder, "impayes", "facture_id", "montant_impaye"),
+    )
+
+
+def reminder_payment_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments credited to the last reminder before them, per reminder channel, kind and level."""
+    return histories.reminder_payment_attribution(
+        silver_frame(spark, folder, "relances", "relance_id", "client_id", "date_relance", "canal", "type_relance", "niveau"),
+        silver_frame(spark, folder, "paiements", "client_id", "montant_paye", "date_paiement"),
+    )
+
+
+def contract_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods that each contract spent in each status, by the landing history."""
+    return histories.contract_status_history(read_feed(spark, folder, "contrats"))
