@@ -22,6 +22,7 @@ from dunning.llm.shingles import GOLDEN, mix
 UNKNOWN = "und"
 PLANES = 16  # of 64 coordinates each: vectors have 1,024
 GRAMS_AT_ONCE = 4096
+TEXTS_AT_ONCE = 250
 
 
 @lru_cache(maxsize=1)
@@ -66,10 +67,11 @@ def learn_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                found = [grams(text) for text in texts]
-                coded, at = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
-                counts = np.bincount(at, np.concatenate([f[1] for f in found]), len(coded)) if len(coded) else at
-                totals[lang] = totals.get(lang, 0) + bundle(coded, counts)
+                for first in range(0, len(texts), TEXTS_AT_ONCE):
+                    found = [grams(text) for text in texts.iloc[first:first + TEXTS_AT_ONCE]]
+                    coded, at = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
+                    counts = np.bincount(at, np.concatenate([f[1] for f in found]), len(coded)) if len(coded) else at
+                    totals[lang] = totals.get(lang, 0) + bundle(coded, counts)
         for lang, total in totals.items():
             yield pd.DataFrame({"lang": lang, "place": np.arange(len(total)), "total": np.rint(total).astype(np.int64)})
 
