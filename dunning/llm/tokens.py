@@ -9,7 +9,7 @@ import numpy as np
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words remembered per Python worker: some 200 bytes each.
-REMEMBERED = 1_200_000
+REMEMBERED = 700_000
 SEPARATOR = "0"
 
 
