@@ -160,6 +160,12 @@ def test_held_out_language_and_quality(spark):
     assert judged[judged.quality == 0].kept.mean() < 0.5
 
 
+def test_quality_thresholds_come_from_all_trusted_documents(docs):
+    judged = quality_by_perplexity(docs, docs, most_trusted=3).toPandas()
+    own = judged[judged.lang == "fr"]
+    assert own.threshold.tolist() == pytest.approx([1.25 * own.perplexity.dropna().quantile(0.99)] * len(own), abs=0.002)
+
+
 def test_small_structures():
     keys = np.arange(1, 3000, dtype=np.uint64) * np.uint64(977)
     made = binary_fuse.build(keys)
