@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -19,7 +20,7 @@ from dunning.llm.language import identify_language, learn_prototypes
 from dunning.llm.near_duplicates import near_duplicates
 from dunning.llm.packing import best_fit, packed_sequences
 from dunning.llm.quality_model import quality_by_perplexity
-from dunning.llm.repeated_lines import without_repeated_lines
+from dunning.llm.repeated_lines import SENTENCE_END, without_repeated_lines
 from dunning.llm.repeated_passages import without_repeated_passages
 from dunning.llm.repetition import judge, repetition_quality
 from dunning.llm.shingles import shingle_set
@@ -91,17 +92,27 @@ def test_repeated_passages(docs, rows):
 
 
 def test_repeated_lines(docs, rows):
-    lines = {i: [] if t is None else t.split("\n") for i, t, *_ in rows}
+    whole = {i: [] if t is None else re.split(SENTENCE_END, t) for i, t, *_ in rows}
+    bare = {i: [re.sub(r"\n$|(?<=[.!?]) $", "", s) for s in own] for i, own in whole.items()}
     first = {}
-    for i, own in lines.items():
+    for i, own in bare.items():
         for k in range(len(own) - 2):
             first.setdefault(tuple(own[k:k + 3]), (i, k))
     got = _by_id(without_repeated_lines(docs))
-    for i, own in lines.items():
+    for i, own in bare.items():
         gone = {k + j for k in range(len(own) - 2) for j in range(3)
                 if first[tuple(own[k:k + 3])] < (i, k) and "".join(own[k:k + 3]).strip()}
-        assert (got[i]["n_lines"], got[i]["n_removed"]) == (len(own), len(gone))
-        assert (got[i]["text"] or "") == "\n".join(line for k, line in enumerate(own) if k not in gone)
+        assert (got[i]["n_sentences"], got[i]["n_removed"]) == (len(own), len(gone))
+        assert (got[i]["text"] or "") == "".join(s for k, s in enumerate(whole[i]) if k not in gone)
+
+
+def test_repeated_passage_within_lines_goes(spark):
+    passage = "The first stays. So does the next! And the last?"
+    texts = spark.createDataFrame([(1, f"Before it. {passage} After it."), (2, f"Another start. {passage}\nAnother end.")], "doc_id long, text string")
+    got = _by_id(without_repeated_lines(texts))
+    assert (got[1]["n_removed"], got[2]["text"]) == (0, "Another start. Another end.")
+    wide = spark.createDataFrame([(1, "一。二！三？四。"), (2, "五。二！三？四。六")], "doc_id long, text string")
+    assert _by_id(without_repeated_lines(wide))[2]["text"] == "五。六"
 
 
 def test_mix_comes_near_its_targets_and_texts_agree_with_the_plan(docs, rows):
