@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from dunning.llm.near_duplicates import near_duplicates
 from dunning.llm.packing import best_fit, packed_sequences
 from dunning.llm.quality_model import quality_by_perplexity
 from dunning.llm.repeated_lines import SENTENCE_END, without_repeated_lines
-from dunning.llm.repeated_passages import without_repeated_passages
+from dunning.llm.repeated_passages import MOST_RUNS, compare_runs, open_runs, runs, without_repeated_passages
 from dunning.llm.repetition import judge, repetition_quality
 from dunning.llm.shingles import shingle_set
 from dunning.llm.text_scores import text_scores
@@ -77,8 +78,9 @@ def test_near_copies(docs, rows):
         i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
-def test_repeated_passages(docs, rows):
-    seen, got = set(), _by_id(without_repeated_passages(docs))
+@pytest.mark.parametrize("most_runs", [MOST_RUNS, 1])
+def test_repeated_passages(docs, rows, most_runs):
+    seen, got = set(), _by_id(without_repeated_passages(docs, most_runs))
     for i, text, *_ in rows:
         text = (text or "").encode()
         windows = [text[k:k + 50] for k in range(len(text) - 49)]
@@ -91,6 +93,20 @@ def test_repeated_passages(docs, rows):
         assert (got[i]["n_removed"], got[i]["n_spans"]) == (sum(gone), len(bytes(gone).replace(b"\0", b" ").split()))
 
 
+def test_runs_around_a_common_passage_are_dealt_to_several_groups():
+    passage = bytes(range(65, 125))
+    texts = pd.DataFrame({"doc_id": range(200), "text": [b"%050d" % (i * 7919) + passage for i in range(200)]})
+    found = [runs(t) for t in texts["text"]]
+    keys = pd.DataFrame([(np.concatenate([f[0] for f in found]).tobytes(), np.concatenate([f[1] for f in found]).tobytes(),
+                          np.repeat(np.arange(200), [len(f[0]) for f in found]).tobytes())], columns=["anchors", "contents", "ids"])
+    marks = compare_runs(20)(keys)
+    crowded = dict(np.frombuffer(b"".join(marks["crowded"].dropna()), np.int64).reshape(-1, 2).tolist())
+    wanted = marks.dropna(subset="doc_id").set_index("doc_id")["open"]
+    texts["open"] = [[wanted.get(i, b"")] for i in texts["doc_id"]]
+    groups = pd.concat(open_runs(crowded)(iter([texts]))).groupby(["anchor", "part"])["doc_id"].nunique()
+    assert crowded and groups.max() < 60
+
+
 def test_repeated_lines(docs, rows):
     whole = {i: [] if t is None else re.split(SENTENCE_END, t) for i, t, *_ in rows}
     bare = {i: [re.sub(r"\n$|(?<=[.!?]) $", "", s) for s in own] for i, own in whole.items()}
