@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunning.llm.benchmark_overlap import benchmark_overlap
 from dunning.llm.exact_duplicates import exact_duplicates
 from dunning.llm.language import identify_language, learn_prototypes
 from dunning.llm.mixing import plan_mix, word_count
@@ -84,3 +85,17 @@ def trusted_style(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document lies in 50-byte strings that smaller ids hold, and the digest of the rest."""
     return without_repeated_passages(documents(spark, folder)).drop("kept")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold ten-word passages of benchmark items, and of which items."""
+    found = benchmark_overlap(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def run_columns(found: DataFrame) -> DataFrame:
+    """The periodic runs of documents with digests in place of the list of runs and the shortened text."""
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.select("doc_id", "n_runs", "start", "length", "period", "exponent_milli",
+                        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
