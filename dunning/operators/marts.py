@@ -305,13 +305,13 @@ def customer_dashboard_view(
 def dispute_reason_summary(disputes: DataFrame, run_ts: datetime) -> DataFrame:
     """Per dispute reason, as written: disputes by status, customers concerned and amounts disputed.
 
-    A missing reason is a reason of its own.  Amounts are null where no dispute
+    A missing reason is a reason of its own.  The total counts disputes with an id.  Amounts are null where no dispute
     has a readable one.
     """
     status, amount = F.col("statut_litige"), to_money(F.col("montant_conteste"))
     active = status.isin(specs.DISPUTE_OPEN, specs.DISPUTE_ONGOING)
     return with_customer_key(disputes).groupBy("motif_litige").agg(
-        F.count("*").alias("nb_litiges_total"),
+        F.count("litige_id").alias("nb_litiges_total"),
         F.count_if(status == specs.DISPUTE_OPEN).alias("nb_litiges_ouverts"),
         F.count_if(status == specs.DISPUTE_ONGOING).alias("nb_litiges_en_cours"),
         F.count_if(status == specs.DISPUTE_CLOSED).alias("nb_litiges_clotures"),

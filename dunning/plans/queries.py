@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dunning import specs
 from dunning.functions.text import repair_mojibake as repair_text
-from dunning.operators import histories, marts, reports
+from dunning.operators import histories, kpi_history, marts, reports
 from dunning.operators.cleaning import clean_strings as clean_string_columns
 from dunning.operators.cleaning import payload_columns, record_hash_column
 from dunning.operators.dedup import dedup_by_hash as dedup_hash
@@ -404,3 +404,8 @@ def reminder_payment_attribution(spark: SparkSession, folder: str) -> DataFrame:
 def contract_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """The periods that each contract spent in each status, by the landing history."""
     return histories.contract_status_history(read_feed(spark, folder, "contrats"))
+
+
+def kpi_monthly_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The portfolio KPI row as it stood at the end of every month since the first landing."""
+    return kpi_history.kpi_monthly_history({t: read_feed(spark, folder, t) for t in kpi_history.DATED_BY})
