@@ -23,14 +23,25 @@ FEED = ["run_id", "flux"]
 PAGE = FEED + ["page"]
 
 
-def _parsed_reply(body: Column) -> Column:
-    """The reply as a variant when it is a JSON object, else null."""
-    is_object = body.rlike(r"^[ \t\r\n]*\{")
-    return F.when(is_object, F.try_parse_json(body))
+#: A reply's own fields.  Records stay text, so that a reply may have any size and 1.0 stays apart from 1.
+REPLY = "a_page_suivante variant, donnees array<string>, _invalid string"
+STRICT = {"columnNameOfCorruptRecord": "_invalid", "allowSingleQuotes": "false"}
 
 
-def _records_array(body: Column) -> Column:
-    return F.try_variant_get(_parsed_reply(body), "$.donnees", "array<variant>")
+def parsed_reply(body: Column) -> Column:
+    """(has_next, records) of a reply, or null if it is not a JSON object.
+
+    Another page follows if the reply's flag is there and is not false, null, 0
+    or empty.  ``records`` is null when the reply has none.
+    """
+    reply = F.from_json(body, REPLY, STRICT)
+    # a reply whose records are no list is a JSON object all the same, but only its other fields can be read
+    other_shape = F.when(reply["_invalid"].isNotNull(), F.from_json(body, "map<string,string>", STRICT).isNotNull()).otherwise(False)
+    flag = F.when(other_shape, F.from_json(body, "a_page_suivante variant")["a_page_suivante"]).otherwise(reply["a_page_suivante"])
+    nothing = F.to_json(flag).isin("false", "null", "0", '""', "[]", "{}") | (F.try_variant_get(flag, "$", "double") == 0) & ~F.schema_of_variant(flag).isin("STRING", "BOOLEAN")
+    # the parser ignores what follows the object
+    whole = F.right(body, F.lit(200)).rlike(r"(^|\})[ \t\r\n]*\z") & reply.isNotNull() & (reply["_invalid"].isNull() | other_shape)
+    return F.when(whole, F.struct((flag.isNotNull() & ~F.coalesce(nothing, F.lit(False))).alias("has_next"), reply["donnees"].alias("records")))
 
 
 def page_replies(attempts: DataFrame) -> DataFrame:
@@ -51,17 +62,15 @@ def page_replies(attempts: DataFrame) -> DataFrame:
             F.col("tentative"),
         ).alias("last_error"),
     )
-    body = F.col("reply.body")
-    parsed = _parsed_reply(body)
-    ok = F.coalesce(parsed.isNotNull(), F.lit(False))
-    flag = F.coalesce(F.try_variant_get(parsed, "$.a_page_suivante", "boolean"), F.lit(False))
-    count = F.coalesce(F.array_size(_records_array(body)).cast("bigint"), F.lit(0).cast("bigint"))
-    return replies.select(
+    body, parsed = F.col("reply.body"), F.col("parsed")
+    ok = parsed.isNotNull()
+    count = F.coalesce(F.array_size(parsed["records"]), F.lit(0)).cast("bigint")
+    return replies.withColumn("parsed", parsed_reply(body)).select(
         *PAGE,
         "attempts",
         body.alias("body"),
         ok.alias("ok"),
-        F.when(ok, flag).alias("has_next"),
+        parsed["has_next"].alias("has_next"),
         F.when(ok, count).alias("n_records"),
         F.when(~ok & body.isNotNull(), F.lit("reply is not a JSON object"))
         .when(~ok, F.col("last_error"))
@@ -166,13 +175,13 @@ def unnest_pages(attempts: DataFrame) -> DataFrame:
     """One row per record of each succeeded feed request, in page order.
 
     Columns: run_id, flux, page, position (0-based within the page) and record,
-    the element as JSON text.
+    the element as JSON text.  Elements are expected to be objects or null.
     """
     reached = reached_pages(page_replies(attempts))
     succeeded = feed_outcomes(attempts).filter(F.col("erreur").isNull()).select(*FEED)
     pages = reached.join(succeeded, FEED, "left_semi")
-    return pages.select(*PAGE, F.posexplode(_records_array(F.col("body"))).alias("position", "element")).select(
-        *PAGE, F.col("position").cast("int").alias("position"), F.to_json(F.col("element")).alias("record")
+    return pages.select(*PAGE, F.posexplode(parsed_reply(F.col("body"))["records"]).alias("position", "record")).select(
+        *PAGE, F.col("position").cast("int").alias("position"), F.coalesce("record", F.lit("null")).alias("record")
     )
 
 

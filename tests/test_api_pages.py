@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from dunning.sources import api_pages
 
 SCHEMA = ("fetch_id bigint, run_id bigint, flux string, page int, limite int, tentative int, "
@@ -91,3 +93,29 @@ def test_json_field_types(spark):
     types = {r["field"]: (r["json_type"], r["n_non_null"], r["n_text"]) for r in api_pages.json_field_types(records).collect()}
     assert types == {"a": ("bigint", 2, 0), "b": ("double", 2, 0), "c": ("string", 2, 1), "d": ("string", 0, 0),
                      "e": ("boolean", 2, 0), "g": ("struct", 1, 0)}
+
+
+def test_replies_of_every_shape(spark):
+    # replies made up for the test, with what they say: (another page follows, number of records), or None if not a JSON object
+    replies = {
+        ' {"a_page_suivante": true, "donnees": [{"a": 1.0}, null]}\n': (True, 2),
+        '{"a_page_suivante": "oui"}': (True, None), '{"a_page_suivante": 2.5}': (True, None), '{"a_page_suivante": "0"}': (True, None),
+        '{"a_page_suivante": ""}': (False, None), '{"a_page_suivante": 0}': (False, None), '{"a_page_suivante": 0.0}': (False, None),
+        '{"a_page_suivante": []}': (False, None), '{"a_page_suivante": {}}': (False, None), '{"a_page_suivante": null}': (False, None),
+        '{"a_page_suivante": "false"}': (True, None), '{"a_page_suivante": [0]}': (True, None), "{}": (False, None),
+        '{"donnees": {"a": 1}, "a_page_suivante": true}': (True, None), '{"donnees": [{"a": 1}': None, '{"donnees": []} and more': None,
+        '[{"a_page_suivante": true}]': None, "null": None, "": None, "{'a_page_suivante': true}": None, None: None,
+    }
+    df = spark.createDataFrame([(b,) for b in replies], "body string").select("body", api_pages.parsed_reply(F.col("body")).alias("p"))
+    got = {r["body"]: r["p"] and (r["p"]["has_next"], None if r["p"]["records"] is None else len(r["p"]["records"])) for r in df.collect()}
+    assert got == replies
+
+
+def test_numbers_keep_their_kind_and_replies_may_be_large(spark):
+    log = _log(spark, [(1, "factures", 1, 1, 200, '{"donnees": [{"a": 1.0, "b": 1}]}', None)])
+    records = api_pages.unnest_pages(log)
+    assert [r["record"] for r in records.collect()] == ['{"a":1.0,"b":1}']
+    assert {r["field"]: r["json_type"] for r in api_pages.json_field_types(records).collect()} == {"a": "double", "b": "bigint"}
+    record = F.concat(F.lit('{"x":"'), F.repeat(F.col("id").cast("string"), 1000), F.lit('"}'))
+    body = F.concat(F.lit('{"donnees":['), F.array_join(F.array_repeat(record, 136_000), ","), F.lit("]}"))
+    assert spark.range(1).select(F.size(api_pages.parsed_reply(body)["records"])).first()[0] == 136_000
