@@ -36,7 +36,7 @@ from dunning.operators.silver import to_silver
 from dunning.plans import gold_job
 from dunning.plans.silver_job import build_silver, parquet_feed_reader, silver_schemas
 from dunning.plans.workspace import new_run_folder
-from dunning.sources import api_pages, bronze, lake
+from dunning.sources import api_pages, bronze, declared, lake
 
 # Reporting timestamp stamped on every packaged query output.
 RUN_TS = datetime(2025, 1, 31, 6, 0, 0, tzinfo=timezone.utc)
@@ -326,6 +326,11 @@ def bronze_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     return api_pages.json_field_types(api_pages.unnest_pages(_attempts(spark, folder)))
 
 
+def declared_schema_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and field of the API's records, the values that do not fit the declared type."""
+    return declared.type_misfits(api_pages.unnest_pages(_attempts(spark, folder)))
+
+
 # ---------------------------------------------------------------- data quality
 
 def _raw_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 
 from dunning.plans import gold_job
 from dunning.plans.api_job import api_to_silver
-from dunning.plans.silver_job import build_silver, json_feed_reader, parquet_feed_reader
+from dunning.plans.silver_job import build_silver, declared_feed_reader, json_feed_reader, parquet_feed_reader
 from dunning.plans.workspace import shared_root
 from dunning.sources.http_pages import fetch_log
 
@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     source = parser.add_mutually_exclusive_group()
     source.add_argument("--raw", help="folder of raw feed tables as <feed>.parquet")
     source.add_argument("--landing", help="root of the JSON landing zone")
+    parser.add_argument("--declared-types", action="store_true", help="read --landing with declared column types, not inferred ones")
     parser.add_argument("--lake", required=True, help="root of the silver and gold tables")
     parser.add_argument("--run-ts", help="run timestamp, ISO 8601 (default: now, UTC)")
     args = parser.parse_args(argv)
@@ -53,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.raw:
         reader = parquet_feed_reader(spark, args.raw)
     elif args.landing:
-        reader = json_feed_reader(spark, args.landing)
+        reader = (declared_feed_reader if args.declared_types else json_feed_reader)(spark, args.landing)
     if args.job == "silver":
         build_silver(spark, reader, args.lake, run_ts).show(truncate=False)
     elif args.job == "gold":

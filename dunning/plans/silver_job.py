@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from dunning import specs
 from dunning.operators.silver import to_silver
-from dunning.sources import bronze, lake
+from dunning.sources import bronze, declared, lake
 
 CORRUPT = "_corrupt_record"
 AUDIT_SCHEMA = "table_name string, rows_read bigint, rows_corrupt bigint, rows_written bigint"
@@ -45,6 +45,14 @@ def json_feed_reader(spark: SparkSession, root: str) -> RawReader:
     return lambda table: bronze.landed_rows(spark, root, table)
 
 
+def declared_feed_reader(spark: SparkSession, root: str) -> RawReader:
+    """Reader of raw feeds from the JSON landing zone with declared column types, in either file layout.
+
+    No pass over the files infers a schema, and a stray value never changes a column's type.
+    """
+    return lambda table: declared.declared_rows(declared.landed_records(spark, root, table), table)
+
+
 def silver_table(raw: DataFrame, table: str, run_ts: datetime, silver_root: str) -> dict:
     """Clean one non-empty raw table into its silver table; return its audit row.
 

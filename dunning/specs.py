@@ -36,6 +36,54 @@ FEEDS: tuple[FeedSpec, ...] = (
 FEED_BY_NAME: dict[str, FeedSpec] = {f.name: f for f in FEEDS}
 FEED_NAMES: tuple[str, ...] = tuple(f.name for f in FEEDS)
 
+# The columns that each feed is declared to have, with their types.
+FEED_COLUMNS: dict[str, str] = {
+    "debiteurs": (
+        "client_id bigint, nom string, prenom string, email string, telephone string, segment string, statut_client string, "
+        "score_risque bigint, genre string, date_creation string, adresse struct<rue: string, code_postal: string, ville: string>"
+    ),
+    "contrats": (
+        "contrat_id bigint, client_id bigint, type_contrat string, offre string, statut_contrat string, date_debut string, "
+        "date_fin string, montant_mensuel string"
+    ),
+    "factures": (
+        "facture_id bigint, client_id bigint, contrat_id bigint, numero_facture string, date_emission string, "
+        "date_echeance string, montant_total string, devise string, statut_facture string"
+    ),
+    "paiements": (
+        "paiement_id bigint, client_id bigint, facture_id bigint, montant_paye string, date_paiement string, "
+        "mode_paiement string, reference_transaction string"
+    ),
+    "impayes": (
+        "impaye_id bigint, client_id string, facture_id bigint, montant_impaye string, jours_retard string, "
+        "bucket_anciennete string, date_constat string"
+    ),
+    "relances": (
+        "relance_id bigint, client_id bigint, dossier_id bigint, date_relance string, canal string, type_relance string, "
+        "niveau bigint, resultat string, commentaire string, agent string"
+    ),
+    "dossiers_recouvrement": (
+        "dossier_id bigint, client_id bigint, date_ouverture string, montant_total_dette string, agence_recouvrement string, "
+        "statut_dossier string, priorite bigint"
+    ),
+    "litiges": (
+        "litige_id bigint, client_id bigint, facture_id bigint, motif_litige string, statut_litige string, "
+        "date_ouverture string, date_cloture string, montant_conteste string"
+    ),
+    "echeanciers": (
+        "echeancier_id bigint, client_id bigint, dossier_id bigint, nb_echeances bigint, montant_echeance string, "
+        "periodicite string, date_premiere_echeance string, statut_echeancier string"
+    ),
+    "mouvements_financiers": (
+        "mouvement_id bigint, client_id bigint, type_mouvement string, montant string, devise string, date_mouvement string, "
+        "libelle string"
+    ),
+    "suspensions_ligne": (
+        "suspension_id bigint, client_id bigint, contrat_id bigint, numero_ligne string, modele_terminal string, "
+        "motif_suspension string, date_suspension string, date_reactivation string"
+    ),
+}
+
 CUSTOMER_TABLE = "debiteurs"
 CUSTOMER_KEY = "client_id"
 
