@@ -1,7 +1,7 @@
 """Streaming landing of the paged API: fetch attempts in, feeds landed when complete.
 
-Fetch attempts arrive as a stream, in any order.  Every micro-batch appends
-its attempts to an attempt store, then judges the feed requests of the runs it
+Fetch attempts arrive as a stream, in any order.  Every micro-batch adds its
+attempts to a segment store, then judges the feed requests of the runs it
 touched over all their stored attempts.  A feed request whose scan is complete
 and succeeded is landed through the JSON landing zone, whose landing log makes
 each feed request land once even when a batch is replayed.  Success cannot be
@@ -12,11 +12,11 @@ report is republished after every batch.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dunning.sources import api_pages, bronze
+from dunning.streaming.segment_store import add_segment, compact, read_segments, segment_prefix
 
 ATTEMPT_SCHEMA = (
     "fetch_id bigint, run_id bigint, flux string, page int, limite int, tentative int, "
@@ -33,20 +33,19 @@ def report_path(root: str) -> str:
 
 
 def stored_attempts(spark: SparkSession, root: str) -> DataFrame:
-    """Every attempt received so far, once each (a replayed batch adds copies)."""
-    try:
-        stored = spark.read.schema(ATTEMPT_SCHEMA).parquet(attempts_path(root))
-    except AnalysisException:
-        return spark.createDataFrame([], ATTEMPT_SCHEMA)
-    return stored.dropDuplicates(["fetch_id"])
+    """Every attempt received so far, once each."""
+    return read_segments(spark, attempts_path(root), ATTEMPT_SCHEMA).dropDuplicates(["fetch_id"])
 
 
-def ingest_batch(spark: SparkSession, root: str, batch: DataFrame) -> None:
+def compact_attempts(spark: SparkSession, root: str) -> None:
+    """Rewrite the stored attempts into fewer files."""
+    compact(spark, attempts_path(root), lambda rows: rows.dropDuplicates(["fetch_id"]))
+
+
+def ingest_batch(spark: SparkSession, root: str, batch: DataFrame, segment: str) -> None:
     """Store one batch of attempts, land the feed requests it completed, and
     republish the report."""
-    batch.select(*[f.split(" ")[0] for f in ATTEMPT_SCHEMA.split(", ")]).write.mode("append").parquet(
-        attempts_path(root)
-    )
+    add_segment(batch.select(*[f.split(" ")[0] for f in ATTEMPT_SCHEMA.split(", ")]), attempts_path(root), segment)
     runs = batch.select("run_id").distinct()
     attempts = stored_attempts(spark, root)
     bronze.ingest_to_bronze(attempts.join(runs, "run_id", "left_semi"), root)
@@ -63,9 +62,11 @@ def start_api_stream(
 ) -> StreamingQuery:
     """Start landing feed requests from a stream of fetch attempts."""
 
+    stream = segment_prefix(checkpoint)
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            ingest_batch(spark, root, batch)
+            ingest_batch(spark, root, batch, f"{stream}-{batch_id}")
 
     writer = source.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
