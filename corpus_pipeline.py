@@ -19,9 +19,15 @@ from dunning.llm.saved import saved
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Label every document with its predicted language; texts without any letter go."""
+    """Label every document with its predicted language; texts without any letter go.
+
+    If no document has a label to learn from, those with letters keep theirs, which is null.
+    """
     columns = docs.columns
-    named = identify_language(docs.withColumn("body", F.col("text")), learn_prototypes(docs))
+    prototypes = learn_prototypes(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    named = identify_language(docs.withColumn("body", F.col("text")), prototypes)
     return named.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).withColumnRenamed("body", "text").select(*columns)
 
 

@@ -216,3 +216,10 @@ def test_every_operator_and_stage_takes_empty_tables_and_missing_ids(spark, rows
         assert operator(empty).count() == 0, name
         out = operator(odd).count()
         assert out == 4 or name in dict(corpus_pipeline.STAGES), name
+
+
+def test_language_stage_without_labels_keeps_texts_with_letters(spark):
+    docs = spark.createDataFrame([(1, "one text"), (2, "élan"), (3, "12 34 ..."), (4, None)], "doc_id long, text string").selectExpr(
+        "doc_id", "text", "cast(null as string) lang", "'s' source")
+    kept = corpus_pipeline.language_stage(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
