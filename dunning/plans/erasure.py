@@ -21,14 +21,12 @@ from pyspark.sql import functions as F
 from dunning import specs
 from dunning.operators.cleaning import clean_strings
 from dunning.operators.rollups import with_customer_key
-from dunning.plans import gold_job
+from dunning.plans import gold_job, journal
 from dunning.plans.silver_job import parquet_feed_reader, silver_schemas, silver_table
 from dunning.sources import lake
 
 LANDING_MONTH = "month"
 REPORT_SCHEMA = "table_name string, n_supprimees bigint, n_restantes bigint, n_silver bigint"
-JOURNAL_SCHEMA = "step string"
-READY, DONE = "ready", "done"
 
 
 def land_by_month(raw: DataFrame, root: str, feed: str) -> None:
@@ -37,19 +35,13 @@ def land_by_month(raw: DataFrame, root: str, feed: str) -> None:
     lake.write_parquet(raw.withColumn(LANDING_MONTH, month), lake.feed_table_path(root, feed), LANDING_MONTH)
 
 
-def _note(spark: SparkSession, root: str, feed: str, step: str) -> None:
-    spark.createDataFrame([(step,)], JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/_erasure/{feed}/journal")
-
-
-def _unfinished(spark: SparkSession, root: str, feed: str) -> bool:
-    """Whether an earlier run noted the feed's remaining rows, but did not get to its end."""
-    steps = [r["step"] for r in lake.read_parquet(spark, f"{root}/_erasure/{feed}/journal", JOURNAL_SCHEMA).collect()]
-    return steps.count(READY) > steps.count(DONE)
+def _saved(root: str, feed: str) -> str:
+    return f"{root}/_erasure/{feed}"
 
 
 def _replace_months(spark: SparkSession, root: str, feed: str) -> None:
     """Replace months of a raw feed by their saved remaining rows; a month without any becomes an empty file."""
-    path, saved = lake.feed_table_path(root, feed), f"{root}/_erasure/{feed}"
+    path, saved = lake.feed_table_path(root, feed), _saved(root, feed)
     months = [r[0] for r in spark.read.schema(f"{LANDING_MONTH} string").parquet(f"{saved}/months").collect()]
     rows = spark.read.schema(spark.read.parquet(f"{saved}/rows").schema).parquet(f"{saved}/rows")
     left = {r[0] for r in rows.select(LANDING_MONTH).distinct().collect()}
@@ -60,10 +52,10 @@ def _replace_months(spark: SparkSession, root: str, feed: str) -> None:
 
 def _erase_from_feed(spark: SparkSession, root: str, feed: str, customers: DataFrame) -> tuple[int, int, bool]:
     """Erase the customers' rows from one raw feed: (rows erased, rows left, whether silver must follow)."""
-    unfinished = _unfinished(spark, root, feed)
+    unfinished = journal.unfinished(spark, _saved(root, feed))
     if unfinished:
         _replace_months(spark, root, feed)
-    path, saved = lake.feed_table_path(root, feed), f"{root}/_erasure/{feed}"
+    path, saved = lake.feed_table_path(root, feed), _saved(root, feed)
     raw = spark.read.parquet(path).withColumn(LANDING_MONTH, F.col(LANDING_MONTH).cast("string"))
     keyed = with_customer_key(clean_strings(raw.withColumn("_client", F.col(specs.CUSTOMER_KEY)), skip=raw.columns), "_client")
     ids = customers.select(F.col(specs.CUSTOMER_KEY).alias("_client")).where("_client is not null").distinct()
@@ -76,15 +68,15 @@ def _erase_from_feed(spark: SparkSession, root: str, feed: str, customers: DataF
         kept.write.mode("overwrite").parquet(f"{saved}/rows")
         spark.createDataFrame([(m,) for m in months], f"{LANDING_MONTH} string").write.mode("overwrite").parquet(f"{saved}/months")
         if not unfinished:
-            _note(spark, root, feed, READY)
+            journal.note(spark, saved, journal.READY)
         _replace_months(spark, root, feed)
     return erased, rows - erased, bool(erased) or unfinished
 
 
 def _finish(spark: SparkSession, root: str, feed: str) -> None:
     """Note that all layers are done, and leave no copy of the saved rows: they may be erased next time."""
-    _note(spark, root, feed, DONE)
-    rows = f"{root}/_erasure/{feed}/rows"
+    journal.note(spark, _saved(root, feed), journal.DONE)
+    rows = f"{_saved(root, feed)}/rows"
     spark.createDataFrame([], spark.read.parquet(rows).schema).write.mode("overwrite").parquet(rows)
 
 
