@@ -1,6 +1,6 @@
 """Pack token pieces into sequences of a fixed length by bounded-space best fit.
 
-Pieces are dealt to groups of even size, and each group is packed on its own.
+Pieces are dealt to groups that fill some thousand sequences each, packed on their own.
 A packer holds a fixed number of open sequences at most, keyed by their free
 space in a bitset: the best fit for a piece is the lowest set bit at or above
 its length.  When too many are open, the fullest closes first.  Each group
@@ -15,6 +15,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,10 @@ from dunning.llm.tokens import vocabulary_path, word_encoder
 END_OF_DOCUMENT = 0
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 1024
-GROUP_PIECES = 2000
-TEXTS_AT_ONCE = 500
+#: A group fills so many sequences, or has so many pieces where they are very short.
+GROUP_SEQUENCES = 1000
+GROUP_PIECES = 200_000
+PART_BYTES = 8 << 20
 
 
 def best_fit(lengths: Iterable[int], room: int = SEQUENCE_TOKENS, most_open: int = OPEN_SEQUENCES) -> Iterator[tuple[int, int]]:
@@ -57,23 +61,35 @@ def best_fit(lengths: Iterable[int], room: int = SEQUENCE_TOKENS, most_open: int
 def token_pieces(documents: DataFrame, vocabulary: str | None = None, room: int = SEQUENCE_TOKENS) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): each document's tokens and an end token, cut only if longer than ``room``."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(vocabulary_path(vocabulary))
         for batch in batches:
-            pieces, doc_ids, texts = [], batch["doc_id"].astype("Int64"), batch["text"].tolist()
-            for first in range(0, len(texts), TEXTS_AT_ONCE):
-                encoded = encoder.encode(texts[first:first + TEXTS_AT_ONCE])
-                for doc_id, ids in zip(doc_ids[first:first + TEXTS_AT_ONCE], encoded):
+            for part in _parts(batch):
+                rows, pieces = [], []
+                for row, ids in enumerate(encoder.encode(part.column("text"))):
                     ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
                     for start in range(0, len(ids), room):
-                        part = ids[start:start + room]
-                        pieces.append((doc_id, start // room, start, len(part), zlib.crc32(part.tobytes())))
-            yield pd.DataFrame(pieces, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
-
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInPandas(
+                        piece = ids[start:start + room]
+                        rows.append(row)
+                        pieces.append((start // room, start, len(piece), zlib.crc32(piece)))
+                numbers = [pa.array(column, kind) for column, kind in zip(zip(*pieces), (pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(rows)), *numbers],
+                                                 ["doc_id", "piece", "start", "length", "ids_crc32"])
+
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of some PART_BYTES of text; a longer text is a slice of its own."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
+    part = np.cumsum(sizes, dtype=np.int64) // PART_BYTES
+    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    for start, end in zip(starts[:-1], starts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def packed_sequences(documents: DataFrame, vocabulary: str | None = None, room: int = SEQUENCE_TOKENS) -> DataFrame:
     """Place all documents' tokens in sequences of at most ``room`` tokens.
 
@@ -82,7 +98,8 @@ def packed_sequences(documents: DataFrame, vocabulary: str | None = None, room:
     doc_id and repeated rows are packed like all others.
     """
     pieces = saved(token_pieces(documents, vocabulary, room), "pieces")
-    groups = max(1, round(pieces.count() / GROUP_PIECES))
+    total = pieces.agg(F.coalesce(F.sum("length"), F.lit(0)).alias("tokens"), F.count("*").alias("pieces")).first()
+    groups = max(1, round(total.tokens / (room * GROUP_SEQUENCES)), round(total.pieces / GROUP_PIECES))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "doc_id", "piece", "ids_crc32"], ascending=[False, True, True, True])

@@ -6,10 +6,12 @@ import os
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 VOCABULARY = "word_bpe_49k.json"
-#: Words remembered per Python worker: some 200 bytes each.
-REMEMBERED = 700_000
+#: Bytes of remembered words and their ids per Python worker: some 1.5 million words.
+REMEMBERED_BYTES = 48 << 20
 SEPARATOR = "0"
 
 
@@ -30,42 +32,74 @@ class WordEncoder:
     one token, so a word with a full stop or comma is the word and the mark.  New
     words are encoded together, with the digit 0 between them as a separator; words
     that hold a 0 themselves are encoded alone.
+
+    Remembered words lie in one Arrow array and their ids in another, end to end.
+    Beyond ``most_bytes`` the half of the words that the fewest calls had is forgotten.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most_bytes: int = REMEMBERED_BYTES):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._separator = self._encode([SEPARATOR])[0][0]
-        self._known: dict[bytes, bytes] = {}
+        self._most_bytes = most_bytes
+        self._words = pa.array([], pa.binary())
+        self._ids = np.empty(0, np.uint32)
+        self._lengths = np.empty(0, np.int32)
+        self._calls = np.empty(0, np.int32)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[bytes]) -> None:
-        alone = [w for w in words if b"0" in w]
-        for word, ids in zip(alone, self._encode([w.decode("utf-8", "replace") for w in alone])):
-            self._known[word] = np.array(ids, np.uint32).tobytes()
-        plain = [w for w in words if b"0" not in w]
+    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, as the bytes of unsigned 32-bit numbers."""
+        marked = {w for w in words if w[-1:] in (b".", b",") and w[-2:-1].isalpha()}
+        parts = set(words).difference(marked).union(w[:-1] for w in marked).union(w[-1:] for w in marked)
+        alone, plain = [w for w in parts if b"0" in w], [w for w in parts if b"0" not in w]
+        known = {word: np.array(ids, np.uint32).tobytes()
+                 for word, ids in zip(alone, self._encode([w.decode("utf-8", "replace") for w in alone]))}
         if plain:
             ids = np.array(self._encode([f" {SEPARATOR} ".join(w.decode("utf-8", "replace") for w in plain)])[0], np.uint32)
             ends = [*np.flatnonzero(ids == self._separator).tolist(), len(ids)]
             packed, start = ids.tobytes(), 0
             for word, end in zip(plain, ends, strict=True):
-                self._known[word] = packed[4 * start:4 * end]
+                known[word] = packed[4 * start:4 * end]
                 start = end + 1
-
-    def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
-        """The ids of whole texts, without special tokens added."""
+        return [known[w[:-1]] + known[w[-1:]] if w in marked else known[w] for w in words]
+
+    def _forget_rare(self) -> None:
+        keep = self._calls > np.median(self._calls)
+        self._words = self._words.filter(pa.array(keep))
+        self._ids = self._ids[np.repeat(keep, self._lengths)]
+        self._lengths, self._calls = self._lengths[keep], self._calls[keep] // 2
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where distinct words lie among the remembered ones, new words learnt first."""
+        if self._words.nbytes + self._ids.nbytes + 8 * len(self._words) > self._most_bytes:
+            self._forget_rare()
+        places = pc.fill_null(pc.index_in(words, self._words), -1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            added = words.take(pa.array(new))
+            ids = self._ids_of(added.to_pylist())
+            places[new] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, added])
+            self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(ids), np.uint32)])
+            self._lengths = np.concatenate([self._lengths, np.array([len(i) // 4 for i in ids], np.int32)])
+            self._calls = np.concatenate([self._calls, np.zeros(len(new), np.int32)])
+        self._calls[places] += 1
+        return places
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of whole texts, without special tokens added; a null text has none."""
+        texts = pc.fill_null(texts, "")
         # the special tokens' own strings are told apart by case
-        words = [(text if b"<|" in text else text.lower()).split() for text in (t or b"" for t in texts)]
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        new = set().union(*words).difference(self._known)
-        if new:
-            marked = {w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalpha()}
-            parts = (new - marked).union(w[:-1] for w in marked).union(w[-1:] for w in marked)
-            self._learn(parts.difference(self._known))
-            for word in marked:
-                self._known[word] = self._known[word[:-1]] + self._known[word[-1:]]
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, own)), np.uint32) for own in words]
+        split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts)))
+        words = split.flatten().dictionary_encode()
+        at = self._places(words.dictionary.cast(pa.binary()))[words.indices.to_numpy()]
+        lengths = self._lengths[at]
+        ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+        starts = np.cumsum(self._lengths, dtype=np.int64) - self._lengths
+        ids = self._ids[np.repeat(starts[at] - ends[:-1], lengths) + np.arange(ends[-1])]
+        bounds = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
+        return [ids[start:end] for start, end in zip(bounds[:-1], bounds[1:])]
