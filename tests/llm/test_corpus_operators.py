@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,13 +145,41 @@ def test_mix_comes_near_its_targets_and_texts_agree_with_the_plan(docs, rows):
     assert words == Counter({i: r["taken"] for i, r in plan.items() if r["taken"]})
 
 
+def test_blocks_go_to_the_highest_quotients(spark):
+    draw = random.Random(3)
+    cases = [[1.4, 1.4, 1.2], [0.0, 0.0], [0.3, 0.3, 0.3, 0.3], [5.0, 5.0, 1.0], [7.5]]
+    cases += [[draw.choice((0.4, 3, 50)) * draw.random() for _ in range(draw.randint(1, 12))] for _ in range(12)]
+    for votes in cases:
+        wanted = math.floor(sum(votes) + 0.5)
+        quotients = sorted((-v / (2 * k - 1), i) for i, v in enumerate(votes) if v for k in range(1, wanted + 2))[:wanted]
+        sources = spark.createDataFrame([(f"{i:02}", v, 1000) for i, v in enumerate(votes)], "source string, votes double, most long")
+        won = {int(r["source"]): r["won"] for r in mixing.apportion(sources.coalesce(1)).collect()}
+        assert won == {i: sum(at == i for _, at in quotients) for i in range(len(votes))}, votes
+
+
+def test_source_targets_follow_the_weights_up_to_three_times_a_source(spark):
+    sizes = {"a": 10, "b": 1000, "c": 500, None: 90}
+    weights, left, expected = dict(zip(sizes, (5, 2, 1, 5))), 1600.0, {}
+    while True:  # fill sources one after the other until none is above its limit
+        rest = {s: left * w / sum(w for s, w in weights.items() if s not in expected) for s, w in weights.items() if s not in expected}
+        over = [s for s, t in rest.items() if t > 3 * sizes[s]]
+        if not over:
+            break
+        expected.update({s: 3.0 * sizes[s] for s in over})
+        left = 1600 - sum(expected.values())
+    found = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
+    assert {r["source"]: r["target"] for r in found} == pytest.approx(expected | rest)
+
+
 def test_packing_is_gapless_and_tokens_are_those_of_the_whole_text(docs, rows):
     from tokenizers import Tokenizer
 
     texts = [t for _, t, *_ in rows if t is not None] + ["Don't. x<|ENDOFTEXT|> É., !. 10.5"]
     whole = Tokenizer.from_file(vocabulary_path()).encode_batch(texts, add_special_tokens=False)
-    own = WordEncoder(vocabulary_path()).encode([t.encode() for t in texts])
-    assert [e.ids for e in whole] == [ids.tolist() for ids in own]
+    own = WordEncoder(vocabulary_path()).encode(pa.array([*texts, None]))
+    assert [*(e.ids for e in whole), []] == [ids.tolist() for ids in own]
+    forgetful = WordEncoder(vocabulary_path(), most_bytes=500)  # words are forgotten and learnt again
+    assert [e.ids for e in whole] == [forgetful.encode(pa.array([t]))[0].tolist() for t in texts]
     placed = packed_sequences(docs, room=64).toPandas().sort_values(["sequence_id", "offset"])
     ends = placed.groupby("sequence_id")["length"].cumsum()
     assert (ends - placed["length"] == placed["offset"]).all() and ends.max() <= 64
