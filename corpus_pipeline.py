@@ -7,6 +7,8 @@ piece of text lies in the packed sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,21 +33,35 @@ def language_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return named.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).withColumnRenamed("body", "text").select(*columns)
 
 
-def _without(docs: DataFrame, marked: DataFrame) -> DataFrame:
-    """The documents whose ids are not marked for removal."""
-    return docs.join(marked.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _without_copies(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``find`` keeps; it marks rows (doc_id, text) as kept or not.
+
+    Where an id stands on several rows, all rows are numbered in the order of their ids
+    first, so that each is judged by its own text.  Rows without an id have no number.
+    """
+    marked = lambda rows: find(rows).where("not kept").select("doc_id").distinct()
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs.join(marked(docs), "doc_id", "left_anti").select(*docs.columns)
+    number = F.monotonically_increasing_id()
+    in_order = docs.select(F.struct(*docs.columns).alias("row"), number.alias("place")).orderBy("row.doc_id", "place")
+    numbered = saved(in_order.select("row", F.when(F.col("row.doc_id").isNotNull(), number).alias("doc_id")), "numbered")
+    return numbered.join(marked(numbered.select("doc_id", "row.text")), "doc_id", "left_anti").select("row.*")
 
 
 def exact_copies_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of equal texts, the document with the largest id stays."""
-    ids = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
-    middle = ids.low + (ids.high - ids.low) // 2 if ids.low is not None else 0
-    return _without(docs, exact_duplicates(docs, F.col("doc_id") > middle))
+    """Of equal texts, the document with the largest id stays; of fully repeated rows, one."""
+
+    def find(rows: DataFrame) -> DataFrame:
+        ids = rows.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
+        middle = ids.low + (ids.high - ids.low) // 2 if ids.low is not None else 0
+        return exact_duplicates(rows, F.col("doc_id") > middle)
+
+    return _without_copies(docs, find)
 
 
 def near_copies_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents that share 80 % of their five-word shingles, the one with the smallest id stays."""
-    return _without(docs, near_duplicates(docs))
+    return _without_copies(docs, near_duplicates)
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -67,9 +67,10 @@ def _run_keys(documents: DataFrame, buckets: int) -> DataFrame:
             ids = np.repeat(batch["doc_id"].to_numpy(np.int64), [len(f[0]) for f in found])
             bucket = anchors % np.uint32(buckets)
             order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            yield pd.DataFrame([(b, *(x[order[cuts[b]:cuts[b + 1]]].tobytes() for x in (anchors, contents, ids)))
-                                for b in range(buckets) if cuts[b] < cuts[b + 1]], columns=["bucket", "anchors", "contents", "ids"])
+            filled, cuts = np.unique(bucket[order], return_index=True)
+            yield pd.DataFrame([(b, *(x[order[start:end]].tobytes() for x in (anchors, contents, ids)))
+                                for b, start, end in zip(filled, cuts, [*cuts[1:], len(order)])],
+                               columns=["bucket", "anchors", "contents", "ids"])
 
     return documents.mapInPandas(pack, "bucket int, anchors binary, contents binary, ids binary")
 

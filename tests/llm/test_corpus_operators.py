@@ -252,3 +252,16 @@ def test_language_stage_without_labels_keeps_texts_with_letters(spark):
         "doc_id", "text", "cast(null as string) lang", "'s' source")
     kept = corpus_pipeline.language_stage(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
+def test_copy_stages_judge_rows_that_share_an_id_by_their_own_texts(spark):
+    copied, other = (" ".join(f"{kind}{i}" for i in range(60)) for kind in "ab")
+    near = copied + " more"
+    texts = [(1, copied), (2, copied), (1, other), (3, near), (3, "alone here"), (4, "twice"), (4, "twice"), (None, "twice")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in texts], "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.exact_copies_stage(spark, docs, "")
+    assert left.columns == docs.columns
+    expected = {(2, copied), (1, other), (3, near), (3, "alone here"), (4, "twice"), (None, "twice")}
+    assert sorted(map(str, ((r["doc_id"], r["text"]) for r in left.collect()))) == sorted(map(str, expected))
+    left = corpus_pipeline.near_copies_stage(spark, left, "")
+    assert {(r["doc_id"], r["text"]) for r in left.collect()} == expected - {(3, near)}
