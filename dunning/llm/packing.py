@@ -29,7 +29,7 @@ OPEN_SEQUENCES = 1024
 #: A group fills so many sequences, or has so many pieces where they are very short.
 GROUP_SEQUENCES = 1000
 GROUP_PIECES = 200_000
-PART_BYTES = 8 << 20
+PART_BYTES = 2 << 20
 
 
 def best_fit(lengths: Iterable[int], room: int = SEQUENCE_TOKENS, most_open: int = OPEN_SEQUENCES) -> Iterator[tuple[int, int]]:
