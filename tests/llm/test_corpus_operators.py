@@ -108,6 +108,14 @@ def test_runs_around_a_common_passage_are_dealt_to_several_groups():
     assert crowded and groups.max() < 60
 
 
+def test_runs_that_share_a_short_phrase_only_are_not_compared():
+    filler = [hashlib.sha512(b"%d" % i).hexdigest().encode() for i in range(200)]
+    found = [runs(f[:60] + b" as a matter of fact" + f[60:]) for f in filler]
+    keys = pd.DataFrame([(np.concatenate([f[0] for f in found]).tobytes(), np.concatenate([f[1] for f in found]).tobytes(),
+                          np.repeat(np.arange(200), [len(f[0]) for f in found]).tobytes())], columns=["anchors", "contents", "ids"])
+    assert compare_runs(MOST_RUNS)(keys).empty
+
+
 def test_repeated_lines(docs, rows):
     whole = {i: [] if t is None else re.split(SENTENCE_END, t) for i, t, *_ in rows}
     bare = {i: [re.sub(r"\n$|(?<=[.!?]) $", "", s) for s in own] for i, own in whole.items()}
