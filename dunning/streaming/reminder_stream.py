@@ -7,6 +7,8 @@ version's customer and outcome, plus one for the new one.  The deltas are
 added to a per-customer count state, bucketed by customer; every rewritten
 bucket is stamped with the batch id, so a batch replayed after a restart is
 not added twice.  ``gold_relances`` is republished from the count state.
+
+The version store is rewritten often, so it holds only what the counts need.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from dunning.sources import lake
 from dunning.streaming.silver_stream import DEFAULT_BUCKETS, plan_upsert, store_path
 from dunning.streaming.version_store import BATCH, BUCKET, bucket_of, read_buckets, touched_buckets, write_buckets
 
+VERSION_COLUMNS = ["relance_id", "client_id", "resultat"]
 COUNTS = ("n_rows", "nb_relances_total", "nb_paiements_suite_relance", "nb_promesses", "nb_sans_suite", "nb_refus")
 COUNTS_SCHEMA = (
     "client_id bigint, n_rows bigint, nb_relances_total bigint, nb_paiements_suite_relance bigint, "
@@ -124,7 +127,7 @@ def start_reminder_stream(
             return
         # Counts first, versions second: a replay then finds the old versions
         # still stored and recomputes the same deltas, which the batch stamps skip.
-        previous, winners, merged = plan_upsert(spark, root, "relances", batch, batch_id, n_buckets)
+        previous, winners, merged = plan_upsert(spark, root, "relances", batch, VERSION_COLUMNS, batch_id, n_buckets)
         apply_deltas(spark, root, count_deltas(previous, winners), batch_id, n_buckets)
         write_buckets(merged, store_path(root, "relances"))
         publish(spark, root, run_ts)

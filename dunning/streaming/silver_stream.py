@@ -39,10 +39,10 @@ def batch_versions(batch: DataFrame, table: str) -> DataFrame:
     return add_lineage(newest, table, datetime.now(timezone.utc))
 
 
-def plan_upsert(spark: SparkSession, root: str, table: str, batch: DataFrame, batch_id: int, n_buckets: int):
-    """Plan merging one micro-batch into the store: (previous, winners, merged)."""
-    key = specs.FEED_BY_NAME[table].key
-    return prepare_merge(spark, store_path(root, table), batch_versions(batch, table), key, n_buckets, batch_id)
+def plan_upsert(spark: SparkSession, root: str, table: str, batch: DataFrame, columns: list[str], batch_id: int, n_buckets: int):
+    """Plan merging one micro-batch into a store of these payload columns: (previous, winners, merged)."""
+    versions = batch_versions(batch, table).select(*columns, specs.RECORD_ID, LANDED_DAY, LANDED_TS)
+    return prepare_merge(spark, store_path(root, table), versions, specs.FEED_BY_NAME[table].key, n_buckets, batch_id)
 
 
 def compact_silver(spark: SparkSession, root: str, table: str) -> None:
