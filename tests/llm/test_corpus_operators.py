@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from dunning.llm import binary_fuse, kneser_ney, mixing, suffix_buckets
+from dunning.llm import binary_fuse, kneser_ney, mixing, quality_model, suffix_buckets
 from dunning.llm.exact_duplicates import exact_duplicates
 from dunning.llm.language import identify_language, learn_prototypes
 from dunning.llm.near_duplicates import near_duplicates
@@ -225,11 +225,19 @@ def test_held_out_language_and_quality(spark):
 
 
 def test_quality_thresholds_come_from_all_trusted_documents(docs):
-    judged = quality_by_perplexity(docs, docs, most_trusted=3).toPandas()
+    judged = quality_by_perplexity(docs, docs).toPandas()
     own = judged[judged.lang == "fr"]
     assert own.threshold.tolist() == pytest.approx([1.25 * own.perplexity.dropna().quantile(0.99)] * len(own), abs=0.002)
 
 
+def test_the_quality_model_learns_from_every_trusted_document(spark, monkeypatch):
+    docs, taught = spark.range(20_050).select(F.col("id").alias("doc_id"), F.lit("a few words").alias("text"), F.lit("en").alias("lang")), []
+    summed = quality_model._summed
+    monkeypatch.setattr(quality_model, "_summed", lambda texts, *rest: taught.append(texts.count()) or summed(texts, *rest))
+    quality_by_perplexity(docs, docs)
+    assert taught == [20_050, 20_050]
+
+
 def test_small_structures():
     keys = np.arange(1, 3000, dtype=np.uint64) * np.uint64(977)
     made = binary_fuse.build(keys)
