@@ -8,7 +8,7 @@ replaces the old one, so a run that stopped part-way can be repeated.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -30,16 +30,15 @@ def _order_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/silver_order/{table}"
 
 
-def _newest(raw: DataFrame, table: str) -> tuple[DataFrame, list[str]]:
-    """The newest version of each key among raw rows, with its landing order, and the payload columns."""
-    versions, payload = prepare_versions(raw)
-    return dedup_by_key(versions, specs.FEED_BY_NAME[table].key, LANDED_DAY, LANDED_TS, specs.RECORD_ID, [*payload, *ORDER]), payload
+def _newest(versions: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """The newest version of each key, with these columns and its landing order."""
+    return dedup_by_key(versions, specs.FEED_BY_NAME[table].key, LANDED_DAY, LANDED_TS, specs.RECORD_ID, [*columns, *ORDER])
 
 
 def write_landing_order(raw: DataFrame, root: str, table: str) -> None:
     """Keep the landing order of the rows that a silver table was built from."""
-    newest, _ = _newest(raw, table)
-    lake.write_parquet(newest.select(specs.FEED_BY_NAME[table].key, *ORDER), _order_path(root, table))
+    versions, _ = prepare_versions(raw)
+    lake.write_parquet(_newest(versions, table, [specs.FEED_BY_NAME[table].key]), _order_path(root, table))
 
 
 def _publish(spark: SparkSession, root: str, table: str, saved: str) -> None:
@@ -60,14 +59,18 @@ def merge_table(spark: SparkSession, root: str, table: str, landed: DataFrame, r
     if journal.unfinished(spark, saved):
         _publish(spark, root, table, saved)
     silver, order = lake.silver_parquet_scan(spark, root, table), spark.read.parquet(_order_path(root, table))
-    incoming, payload = _newest(landed, table)
+    versions, payload = prepare_versions(landed)
+    incoming = _newest(versions, table, payload)
     so_far = order.select(F.col(key).alias("_key"), newest_version_order(*ORDER).alias("_so_far"))
     newer = F.col("_so_far").isNull() | (newest_version_order(*ORDER) > F.col("_so_far"))
     winners = incoming.join(so_far, incoming[key].eqNullSafe(so_far["_key"]), "left").where(newer).drop("_key", "_so_far")
     before = silver.select(F.col(key).alias("_key"), F.lit(True).alias("_had"))
     allowed: Column = is_non_negative_amount(F.col(specs.AMOUNT_RULE_COLUMN)) if specs.AMOUNT_RULE_COLUMN in payload else F.lit(True)
     winners = (winners.join(before, winners[key].eqNullSafe(before["_key"]), "left").drop("_key")
-               .withColumns({"_had": F.coalesce("_had", F.lit(False)), "_has": allowed}).checkpoint(eager=True))
+               .withColumns({"_had": F.coalesce("_had", F.lit(False)), "_has": allowed}))
+    # written, not checkpointed: Spark then knows their size, and need not shuffle silver to drop a few keys
+    lake.write_parquet(winners, f"{saved}/winners")
+    winners = spark.read.schema(winners.schema).parquet(f"{saved}/winners")
     had, has = F.col("_had"), F.col("_has")
     counts = winners.agg(F.count_if(~had & has), F.count_if(had & ~has), F.count_if(had & has)).first()
     if not winners.isEmpty():

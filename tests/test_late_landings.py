@@ -39,3 +39,11 @@ def test_an_older_landing_that_arrives_late_replaces_nothing(spark, scratch, mon
         assert {r["mouvement_id"]: r["montant"] for r in silver.collect()} == {1: "10", 2: "21", 5: "50", None: "8"}
     latest = _raw(spark, (3, "33", 6), (4, "44", 1), (5, "-5", 6), (1, "12", 6))
     assert late_landings.merge_table(spark, scratch, TABLE, latest, RUN_TS) == (TABLE, 4, 1, 1, 1, 4)
+
+
+def test_the_landing_order_is_found_without_shuffling_the_other_columns(spark, scratch, monkeypatch):
+    kept = []
+    newest = late_landings.dedup_by_key
+    monkeypatch.setattr(late_landings, "dedup_by_key", lambda *args: kept.append(args[-1]) or newest(*args))
+    late_landings.write_landing_order(_raw(spark, (1, "10", 5)), scratch, TABLE)
+    assert kept == [["mouvement_id", *late_landings.ORDER]]
