@@ -23,6 +23,7 @@ from dunning.operators.cleaning import clean_strings
 from dunning.operators.rollups import with_customer_key
 from dunning.plans import gold_job, journal
 from dunning.plans.silver_job import parquet_feed_reader, silver_schemas, silver_table
+from dunning.plans.workspace import new_run_folder
 from dunning.sources import lake
 
 LANDING_MONTH = "month"
@@ -58,7 +59,7 @@ def _erase_from_feed(spark: SparkSession, root: str, feed: str, customers: DataF
     path, saved = lake.feed_table_path(root, feed), _saved(root, feed)
     raw = spark.read.parquet(path).withColumn(LANDING_MONTH, F.col(LANDING_MONTH).cast("string"))
     keyed = with_customer_key(clean_strings(raw.withColumn("_client", F.col(specs.CUSTOMER_KEY)), skip=raw.columns), "_client")
-    ids = customers.select(F.col(specs.CUSTOMER_KEY).alias("_client")).where("_client is not null").distinct()
+    ids = customers.select(F.col(specs.CUSTOMER_KEY).alias("_client"))
     per_month = keyed.join(ids.withColumn("_erased", F.lit(1)), "_client", "left").groupBy(LANDING_MONTH).agg(
         F.count("*").alias("rows"), F.count("_erased").alias("erased")).collect()
     erased, rows = sum(m["erased"] for m in per_month), sum(m["rows"] for m in per_month)
@@ -88,7 +89,10 @@ def erase_customers(spark: SparkSession, raw_root: str, lake_root: str, customer
     erased), n_restantes (raw rows left) and n_silver (rows of its silver table).
     Running it again erases nothing.
     """
-    customers = customers.select(specs.CUSTOMER_KEY).checkpoint(eager=True)
+    # written, not checkpointed: Spark then knows the size of the list, and need not shuffle whole feeds for a short one
+    listed = new_run_folder(spark, "customers-to-erase")
+    customers.select(specs.CUSTOMER_KEY).where(F.col(specs.CUSTOMER_KEY).isNotNull()).distinct().write.parquet(listed)
+    customers = spark.read.parquet(listed)
     read_raw = parquet_feed_reader(spark, raw_root)
 
     def erase(feed: str) -> tuple[str, int, int, int, bool]:

@@ -49,3 +49,18 @@ def test_erasure_ends_as_if_the_customers_had_never_landed(spark, scratch, monke
             assert expected.exceptAll(silver).isEmpty() and expected.count() == silver.count() == again[feed]["n_silver"]
         assert spark.read.parquet(f"{scratch}/_erasure/{feed}/rows").isEmpty()
     assert lake.gold_parquet_scan(spark, scratch, specs.GOLD_RECOVERY).where(F.col("id_client").isin(list(ids))).isEmpty()
+
+
+def test_a_short_list_of_customers_is_sent_to_the_rows(spark, scratch, monkeypatch):
+    erasure.land_by_month(queries.read_feed(spark, data_dir("sf0.001"), "litiges"), scratch, "litiges")
+    plans = []
+
+    def look(spark, root, feed, customers):
+        joined = spark.read.parquet(lake.feed_table_path(root, "litiges")).join(customers, "client_id", "left_anti")
+        plans.append(joined._jdf.queryExecution().sparkPlan().toString())
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(erasure, "_erase_from_feed", look)
+    with pytest.raises(RuntimeError):
+        erasure.erase_customers(spark, scratch, scratch, spark.range(10**7).where("id % 1000000 = 0").selectExpr("id AS client_id"), RUN_TS)
+    assert all("BroadcastHashJoin" in p for p in plans)
