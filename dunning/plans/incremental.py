@@ -32,7 +32,9 @@ def replace_rows(result: DataFrame, touched_labels: DataFrame, path: str, partit
     replaced partition-wise, and the whole table is rewritten instead.
     """
     label = F.col(partition_by)
-    changes = result.join(touched_labels, result[partition_by].eqNullSafe(touched_labels[partition_by]), "left_semi")
+    # a handful of labels: sent to every task, or else all rows of a label would be shuffled into one
+    few = F.broadcast(touched_labels)
+    changes = result.join(few, result[partition_by].eqNullSafe(few[partition_by]), "left_semi")
     changes = changes.checkpoint(eager=True)
     written = changes.select(label.alias("written")).distinct()
     emptied = touched_labels.join(written, touched_labels[partition_by].eqNullSafe(written["written"]), "left_anti")

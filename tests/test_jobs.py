@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 import pytest
 
-from dunning.plans.incremental import upsert_silver
+from dunning.plans.incremental import replace_rows, upsert_silver
 from dunning.plans.silver_job import build_silver
 from dunning.sources import bronze, lake
 from dunning.streaming.version_store import newest_per_key
@@ -130,3 +130,15 @@ def test_an_unchanged_row_without_a_key_changes_no_customer(spark):
             if t != "debiteurs" else spark.createDataFrame([(5, "h")], "client_id bigint, record_id string")
             for t in RECOVERY_INPUTS}
     assert changed_customers(side, side).count() == 0
+
+
+def test_replaced_partitions_are_written_by_several_tasks(spark, scratch):
+    rows = spark.range(0, 4000, 1, 4).selectExpr("id", "string(date_add(date'2024-10-01', int(id % 2))) AS eventdate")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        replace_rows(rows, rows.select("eventdate").distinct(), f"{scratch}/table", "eventdate")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    written = spark.read.parquet(f"{scratch}/table")
+    assert written.count() == 4000 and len(written.inputFiles()) == 8
