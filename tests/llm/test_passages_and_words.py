@@ -7,12 +7,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dunning.llm.benchmark_overlap import benchmark_overlap
 from dunning.llm.periodic_runs import periodic_runs, without_periodic_runs
 from dunning.llm.shingles import mix
-from dunning.llm.spelling import near_words, spelling_variants
+from dunning.llm.spelling import count_runs, near_words, spelling_variants
 from dunning.llm.wavelet_tree import WaveletTree
 
 SCHEMA = "doc_id long, text string, items string, start long, word string, n long"
@@ -161,3 +162,15 @@ def test_near_words_do_not_depend_on_the_reduced_alphabet(spark):
 
 def test_spelling_variants_of_an_empty_corpus(spark):
     assert spelling_variants(_documents(spark, [None, ""])).count() == 0
+
+
+def test_few_words_are_held_while_counting():
+    letters = "abcdefghijklmnopqrst"
+    words = ["invente" + "".join(letters[i // 20 ** k % 20] for k in range(5)) for i in range(250_000)]
+    texts = pa.array([" ".join(words[i:i + 1000]).encode() for i in range(0, len(words), 1000)] + [None, words[0].encode()])
+    tables = list(count_runs(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), 7))
+    assert max(t.num_rows for t in tables) <= 101_000
+    counts = Counter()
+    for t in tables:
+        counts.update(dict(zip(t["word"].to_pylist(), t["n"].to_pylist())))
+    assert counts == Counter(words + words[:1])
