@@ -196,6 +196,13 @@ def test_packing_is_gapless_and_tokens_are_those_of_the_whole_text(docs, rows):
     assert list(best_fit([5, 4, 3, 2, 1], room=8, most_open=2)) == [(0, 0), (1, 0), (0, 5), (1, 4), (1, 6)]
 
 
+def test_new_words_are_encoded_in_small_calls(monkeypatch):
+    words, encode, sizes = [f"w{i:05d}".translate(str.maketrans("0123456789", "abcdefghij")) for i in range(5000)], WordEncoder._encode, []
+    monkeypatch.setattr(WordEncoder, "_encode", lambda self, texts: sizes.extend(t.count(" 0 ") for t in texts) or encode(self, texts))
+    ids = WordEncoder(vocabulary_path()).encode(pa.array([" ".join(words), words[-1]]))
+    assert max(sizes) < 2000 and len(ids[1]) and ids[0].tolist()[-len(ids[1]):] == ids[1].tolist()
+
+
 def test_scores(docs, rows):
     tokens = {i: [*(t or "").encode().lower().split(), None] for i, t, *_ in rows}
     counts = Counter(w for i, own in tokens.items() if i % 3 for w in own)
@@ -238,6 +245,13 @@ def test_the_quality_model_learns_from_every_trusted_document(spark, monkeypatch
     assert taught == [20_050, 20_050]
 
 
+def test_the_quality_model_finds_trusted_texts_once(docs, monkeypatch):
+    summed, read = quality_model._summed, []
+    monkeypatch.setattr(quality_model, "_summed", lambda texts, *rest: read.append(texts.inputFiles()) or summed(texts, *rest))
+    quality_by_perplexity(docs, docs)
+    assert read[0] and read[0] == read[1] and all("teaching" in f for f in read[0])
+
+
 def test_small_structures():
     keys = np.arange(1, 3000, dtype=np.uint64) * np.uint64(977)
     made = binary_fuse.build(keys)
