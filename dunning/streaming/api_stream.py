@@ -1,8 +1,8 @@
 """Streaming landing of the paged API: fetch attempts in, feeds landed when complete.
 
 Fetch attempts arrive as a stream, in any order.  Every micro-batch adds its
-attempts to a segment store, then judges the feed requests of the runs it
-touched over all their stored attempts.  A feed request whose scan is complete
+attempts to a segment store, then judges all feed requests over their stored
+attempts, once for both landing and report.  A feed request whose scan is complete
 and succeeded is landed through the JSON landing zone, whose landing log makes
 each feed request land once even when a batch is replayed.  Success cannot be
 undone by later attempts (a page is retried only after a failure), so landing
@@ -46,10 +46,7 @@ def ingest_batch(spark: SparkSession, root: str, batch: DataFrame, segment: str)
     """Store one batch of attempts, land the feed requests it completed, and
     republish the report."""
     add_segment(batch.select(*[f.split(" ")[0] for f in ATTEMPT_SCHEMA.split(", ")]), attempts_path(root), segment)
-    runs = batch.select("run_id").distinct()
-    attempts = stored_attempts(spark, root)
-    bronze.ingest_to_bronze(attempts.join(runs, "run_id", "left_semi"), root)
-    api_pages.feed_outcomes(stored_attempts(spark, root)).write.mode("overwrite").parquet(report_path(root))
+    bronze.ingest_to_bronze(stored_attempts(spark, root), root).write.mode("overwrite").parquet(report_path(root))
 
 
 def feed_report(spark: SparkSession, root: str) -> DataFrame:
