@@ -122,15 +122,17 @@ def paged_api_scan(attempts: DataFrame) -> DataFrame:
     )
 
 
-def feed_outcomes(attempts: DataFrame) -> DataFrame:
+def feed_outcomes(attempts: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """Per feed request: rows landed or the error, the run date and run status.
 
+    ``pages`` are the attempts' ``page_replies``, if a caller has them stored.
+
     A feed succeeds when its scan ends on a parsed page with no successor.
     ``run_date`` is the UTC date of the run's earliest attempt; ``statut`` is
     'OK' when no feed of the run failed, 'PARTIEL' when some failed and some
     succeeded, 'ERREUR' when all failed.
     """
-    reached = reached_pages(page_replies(attempts))
+    reached = reached_pages(page_replies(attempts) if pages is None else pages)
     per_feed = reached.groupBy(*FEED).agg(
         F.sum("n_records").alias("n_records"),
         F.max(F.when(F.col("is_stop"), F.col("ok") & ~F.col("has_next"))).alias("succeeded"),
@@ -177,10 +179,11 @@ def unnest_pages(attempts: DataFrame) -> DataFrame:
     Columns: run_id, flux, page, position (0-based within the page) and record,
     the element as JSON text.  Elements are expected to be objects or null.
     """
-    reached = reached_pages(page_replies(attempts))
-    succeeded = feed_outcomes(attempts).filter(F.col("erreur").isNull()).select(*FEED)
-    pages = reached.join(succeeded, FEED, "left_semi")
-    return pages.select(*PAGE, F.posexplode(parsed_reply(F.col("body"))["records"]).alias("position", "record")).select(
+    pages = page_replies(attempts)
+    last = pages.filter(F.col("ok") & ~F.col("has_next")).select(*FEED, F.col("page").alias("stop_page"))
+    succeeded = scan_stops(pages).join(last, FEED + ["stop_page"], "left_semi")
+    reached = pages.join(succeeded, FEED).filter(F.col("page").between(1, F.col("stop_page")))
+    return reached.select(*PAGE, F.posexplode(parsed_reply(F.col("body"))["records"]).alias("position", "record")).select(
         *PAGE, F.col("position").cast("int").alias("position"), F.coalesce("record", F.lit("null")).alias("record")
     )
 
