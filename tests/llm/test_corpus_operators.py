@@ -252,6 +252,17 @@ def test_the_quality_model_finds_trusted_texts_once(docs, monkeypatch):
     assert read[0] and read[0] == read[1] and all("teaching" in f for f in read[0])
 
 
+def test_trusted_texts_are_found_exactly_and_without_moving_texts(spark, monkeypatch):
+    monkeypatch.setattr(quality_model, "FILTER_IDS", 300)
+    texts = spark.range(200_000).select(F.col("id").alias("doc_id"), F.lit("a few words").alias("text"))
+    texts = texts.unionByName(texts.where("doc_id < 10")).unionByName(texts.limit(1).withColumn("doc_id", F.lit(None).cast("long")))
+    ids = spark.range(0, 4000, 4).select(F.col("id").alias("doc_id"))
+    found = quality_model._texts_of(texts, ids)
+    assert sorted(r["doc_id"] for r in found.select("doc_id").collect()) == sorted([*range(0, 4000, 4), 0, 4, 8])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_small_structures():
     keys = np.arange(1, 3000, dtype=np.uint64) * np.uint64(977)
     made = binary_fuse.build(keys)
