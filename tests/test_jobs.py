@@ -142,3 +142,14 @@ def test_replaced_partitions_are_written_by_several_tasks(spark, scratch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     written = spark.read.parquet(f"{scratch}/table")
     assert written.count() == 4000 and len(written.inputFiles()) == 8
+
+
+def test_landed_json_is_parsed_before_it_is_used(spark, scratch):
+    folder = os.path.join(scratch, "incoming", "litiges", "eventdate=2024-01-02")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"litige_id": 1}\n')
+    rows, corrupt = bronze.bronze_json_scan(spark, scratch, "litiges")
+    for table in (rows, corrupt):
+        assert "FileScan json" not in table._jdf.queryExecution().toString()
+    assert [r["litige_id"] for r in rows.collect()] == [1]
